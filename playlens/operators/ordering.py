@@ -1,0 +1,42 @@
+"""Distributed row numbering in a global sort order.
+
+``row_number()`` over an unpartitioned window moves every row into one task.
+:func:`with_sorted_positions` instead range-partitions the rows by the sort
+key, numbers them inside each partition, and adds the row counts of the
+partitions before it: a sort plus a tiny per-partition table, with no single
+task holding the data.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def with_sorted_positions(df: DataFrame, order: list[Column], name: str = "pos") -> DataFrame:
+    """Add a BIGINT column ``name`` numbering rows 1, 2, ... in ``order``.
+
+    Rows equal in ``order`` get consecutive positions in an unspecified order.
+    The sorted rows are checkpointed so that both passes (partition counts and
+    numbering) see the same partitions.
+    """
+    sorted_rows = (
+        df.orderBy(*order)
+        .withColumn("_part", F.spark_partition_id())
+        .withColumn("_row", F.monotonically_increasing_id())
+        .checkpoint()
+    )
+    per_part = sorted_rows.groupBy("_part").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first")
+    )
+    # One row per partition: small by construction, so a global window is cheap.
+    offsets = per_part.select(
+        "_part", "_first",
+        (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)))
+        .alias("_before"),
+    )
+    numbered = sorted_rows.join(F.broadcast(offsets), "_part")
+    return numbered.withColumn(
+        name,
+        (F.coalesce(F.col("_before"), F.lit(0)) + F.col("_row") - F.col("_first") + 1).cast("long"),
+    ).drop("_part", "_row", "_first", "_before")
