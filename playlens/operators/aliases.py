@@ -28,14 +28,17 @@ def resolve_artist_ids(
     alias_map: DataFrame,
     column: str = "artist_id",
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    keep_raw: str | None = None,
 ) -> DataFrame:
     """Replace ``column`` by its canonical id when it is an alias key; one lookup only.
 
     With 12 -> 11 and 11 -> 10, 12 becomes 11.  The row count is unchanged
     because the map is unique on ``alias_id``.  The map is broadcast when its
     counted size allows, so the (possibly skewed) play table is never shuffled
-    for the lookup.
+    for the lookup.  ``keep_raw`` names a column that keeps the unresolved id.
     """
+    if keep_raw:
+        plays = plays.withColumn(keep_raw, F.col(column))
     lookup = broadcast_if_small(
         alias_map.select(F.col("alias_id").alias("_alias_id"),
                          F.col("canonical_id").alias("_canonical_id")),
@@ -144,18 +147,15 @@ def alias_chain_closure(alias_map: DataFrame) -> DataFrame:
     )
 
 
-def alias_effect_summary(plays: DataFrame, resolved: DataFrame) -> DataFrame:
+def alias_effect_summary(resolved: DataFrame, raw_column: str = "raw_artist_id") -> DataFrame:
     """Rows remapped and distinct artists before and after resolution, in one row.
 
-    ``plays`` and ``resolved`` must hold the same rows keyed by
-    (``file_name``, ``line_no``); the comparison is done by a join on that key.
+    ``resolved`` holds the resolved ``artist_id`` and the raw id in
+    ``raw_column``; a self map does not count as remapped.
     """
-    before = plays.select("file_name", "line_no", F.col("artist_id").alias("raw_id"))
-    after = resolved.select("file_name", "line_no", F.col("artist_id").alias("new_id"))
-    both = before.join(after, ["file_name", "line_no"])
-    return both.agg(
+    return resolved.agg(
         F.count(F.lit(1)).alias("n_plays"),
-        F.count(F.when(F.col("raw_id") != F.col("new_id"), F.lit(1))).alias("n_remapped"),
-        F.count_distinct("raw_id").alias("n_artists_raw"),
-        F.count_distinct("new_id").alias("n_artists_resolved"),
+        F.count(F.when(F.col(raw_column) != F.col("artist_id"), F.lit(1))).alias("n_remapped"),
+        F.count_distinct(raw_column).alias("n_artists_raw"),
+        F.count_distinct("artist_id").alias("n_artists_resolved"),
     )

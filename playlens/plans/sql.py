@@ -91,21 +91,21 @@ MATRIX_CTE = """
 matrix_tokens_cte AS (
     SELECT file_name, line_no, line,
            list_filter(list_transform(string_split(line, ' '),
-                       t -> regexp_replace(t, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')),
-                       t -> t <> '') AS tokens
+                       lambda t: regexp_replace(t, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')),
+                       lambda t: t <> '') AS tokens
     FROM matrix_lines
 ),
 matrix_checked AS (
-    SELECT *, len(tokens) > 0 AND len(list_filter(tokens, t -> NOT regexp_full_match(
+    SELECT *, len(tokens) > 0 AND len(list_filter(tokens, lambda t: NOT regexp_full_match(
               t, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?'))) = 0 AS is_valid
     FROM matrix_tokens_cte
 ),
 matrix_rows AS (
-    SELECT file_name, line_no, list_transform(tokens, t -> CAST(t AS FLOAT)) AS vals
+    SELECT file_name, line_no, list_transform(tokens, lambda t: CAST(t AS FLOAT)) AS vals
     FROM matrix_checked WHERE is_valid
 ),
 matrix_sums AS (
-    SELECT file_name, line_no, CAST(list_reduce(vals, (a, x) -> a + x) AS DOUBLE) AS row_sum
+    SELECT file_name, line_no, CAST(list_reduce(vals, lambda a, x: a + x) AS DOUBLE) AS row_sum
     FROM matrix_rows
 )"""
 
