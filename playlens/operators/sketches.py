@@ -1,8 +1,8 @@
 """Approximate statistics with stated error bounds, in bounded memory.
 
-* Distinct counts use Spark's HyperLogLog++ (``approx_count_distinct``); its
-  relative standard deviation is a parameter and the sketch is merged partially
-  in every task.
+* Distinct counts use Spark's DataSketches HyperLogLog (``hll_sketch_agg``):
+  a compact binary sketch of ``2^lg_k`` registers built in every task and
+  merged; its relative standard error is about ``0.8 / sqrt(2^lg_k)``.
 * Quantiles use Spark's Greenwald-Khanna sketch (``percentile_approx``): the
   returned value is a data value whose rank is within ``1 / accuracy`` of the
   requested one.
@@ -16,18 +16,21 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
 from playlens.operators.sizing import broadcast_if_small
 
 
-def approx_distinct(df: DataFrame, column: str, name: str, rsd: float = 0.004) -> DataFrame:
-    """One row: the HyperLogLog++ estimate of distinct ``column`` values, as BIGINT.
+def approx_distinct(df: DataFrame, column: str, name: str, lg_k: int = 16) -> DataFrame:
+    """One row: the HyperLogLog estimate of distinct ``column`` values, as BIGINT.
 
-    The default relative standard deviation of 0.4% puts a 2% error five
-    standard deviations away; the sketch then holds 2^16 registers (48 KB).
+    With the default ``lg_k`` of 16 the standard error is about 0.3%, so a 2%
+    error lies more than five standard errors away; each task's sketch is a
+    few tens of kilobytes, however many rows it reads.  Small cardinalities are
+    counted exactly.  NULLs are ignored.
     """
-    return df.agg(F.approx_count_distinct(column, rsd).cast("long").alias(name))
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(F.col(column), lg_k))
+    return df.agg(F.coalesce(estimate, F.lit(0)).cast("long").alias(name))
 
 
 def approx_quantiles(
@@ -48,21 +51,38 @@ def approx_quantiles(
 
 
 def _misra_gries(key: str, weight: str, counters: int, key_type):
-    """A per-partition Misra-Gries summary over |weight|, merged batch by batch."""
+    """A per-task Misra-Gries summary over |weight|, merged Arrow batch by Arrow batch.
+
+    Besides at most ``counters`` (key, estimate) rows, each task emits one row
+    with a NULL key carrying the task's sum of ``weight`` and of |weight|, so
+    the grand totals come out of the same pass.
+    """
+
+    key_dtype = "Int32" if isinstance(key_type, IntegerType) else "Int64"
 
     def summarise(batches):
         summary = pd.Series(dtype="float64")
+        total, absolute = 0.0, 0.0
         for pdf in batches:
             if pdf.empty:
                 continue
-            batch = pdf[weight].abs().groupby(pdf[key]).sum()
-            summary = summary.add(batch, fill_value=0.0)
+            total += float(pdf[weight].sum())
+            magnitude = pdf[weight].abs()
+            absolute += float(magnitude.sum())
+            summary = summary.add(magnitude.groupby(pdf[key]).sum(), fill_value=0.0)
             if len(summary) > counters:
                 cut = summary.nlargest(counters + 1).iloc[-1]
                 summary = summary[summary > cut] - cut
-        yield pd.DataFrame({key: summary.index.to_numpy(), "_estimate": summary.to_numpy()})
-
-    schema = StructType([StructField(key, key_type), StructField("_estimate", DoubleType())])
+        rows = pd.DataFrame({key: summary.index.to_numpy(), "_estimate": summary.to_numpy(),
+                             "_total": 0.0, "_absolute": 0.0})
+        totals = pd.DataFrame({key: [None], "_estimate": [0.0], "_total": [total],
+                               "_absolute": [absolute]})
+        yield pd.concat([rows, totals], ignore_index=True).astype({key: key_dtype})
+
+    schema = StructType([
+        StructField(key, key_type), StructField("_estimate", DoubleType()),
+        StructField("_total", DoubleType()), StructField("_absolute", DoubleType()),
+    ])
     return summarise, schema
 
 
@@ -76,31 +96,34 @@ def heavy_hitters(
 ) -> DataFrame:
     """Keys whose summed ``weight`` is at least ``fraction`` of the grand total.
 
-    Misra-Gries summaries with ``counters`` keys per task underestimate a key's
-    summed |weight| by at most ``W / (counters + 1)``, ``W`` being the summed
-    |weight|.  So every key whose total reaches ``fraction * S`` has a merged
-    estimate of at least ``fraction * S - W / (counters + 1)``; those keys are
-    the candidates, and their exact totals come from one more pass that keeps
-    only candidate rows (a broadcast semi-join) before aggregating.  Reported
-    totals are therefore exact, and no key below the threshold is reported.
+    Pass one builds a Misra-Gries summary of at most ``counters`` keys in every
+    task (memory bounded by ``counters`` and one Arrow batch) and merges them
+    with a small aggregation; a summary underestimates a key's summed |weight|
+    by at most ``W / (counters + 1)``, ``W`` being the summed |weight|.  So
+    every key whose total reaches ``fraction * S`` keeps a merged estimate of
+    at least ``fraction * S - W / (counters + 1)``: those are the candidates,
+    checkpointed as a small table.  Pass two totals only candidate rows (a
+    broadcast semi-join) before aggregating, so reported totals are exact and
+    no key below the threshold is reported.
     """
     data = df.select(F.col(key), F.col(weight).cast("double").alias(weight))
-    grand = data.agg(
-        F.coalesce(F.sum(weight), F.lit(0.0)).alias("s"),
-        F.coalesce(F.sum(F.abs(F.col(weight))), F.lit(0.0)).alias("w"),
-    ).first()
-    threshold = fraction * grand["s"]
-    slack = grand["w"] / (counters + 1)
     summarise, schema = _misra_gries(key, weight, counters, data.schema[key].dataType)
-    candidates = (
+    merged = (
         data.mapInPandas(summarise, schema)
-        .groupBy(key).agg(F.sum("_estimate").alias("_estimate"))
-        .where(F.col("_estimate") >= F.lit(threshold - slack))
-        .select(key)
+        .groupBy(key)
+        .agg(F.sum("_estimate").alias("_estimate"), F.sum("_total").alias("_total"),
+             F.sum("_absolute").alias("_absolute"))
+        .checkpoint()
     )
+    grand = merged.where(F.col(key).isNull()).first()
+    s_total = grand["_total"] if grand else 0.0
+    w_total = grand["_absolute"] if grand else 0.0
+    threshold = fraction * s_total
+    candidates = merged.where(
+        F.col(key).isNotNull() & (F.col("_estimate") >= F.lit(threshold - w_total / (counters + 1)))
+    ).select(key)
     exact = (
         data.join(broadcast_if_small(candidates, 100_000), key, "left_semi")
         .groupBy(key).agg(F.sum(weight).alias(total_name))
     )
     return exact.where(F.col(total_name) >= F.lit(threshold))
-

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from playlens.operators import sketches, stats
 from playlens.plans.aliases import load_resolved_plays
 from playlens.plans.statistics import load_plays
+from playlens.sources.tables import shared_dir
 
 PLAY_COUNT_PROBABILITIES = [0.5, 0.9, 0.99, 0.999]
 USER_TOTAL_PROBABILITIES = [0.25, 0.5, 0.75, 0.9, 0.99]
@@ -42,4 +43,5 @@ def approx_user_total_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_heavy_users(spark: SparkSession, root: str, fraction: float = 0.01) -> DataFrame:
     """Users holding at least ``fraction`` of all plays, found with Misra-Gries summaries."""
+    shared_dir(spark)
     return sketches.heavy_hitters(load_plays(spark, root), "user_id", "play_count", fraction)

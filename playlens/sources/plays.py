@@ -84,11 +84,13 @@ def valid_plays(lines: DataFrame, strict: bool = False) -> DataFrame:
     """
     if strict:
         return fail_on_invalid(parse_play_lines(lines), "play").select(*PLAY_COLUMNS)
-    user, artist, count, _ = _typed_fields(F.col("line"))
     shaped = lines.where(F.col("line").rlike(PLAY_LINE_SHAPE))
+    fields = F.split(F.col("line"), " ", 4)
     typed = shaped.select(
         "file_name", "line_no",
-        user.alias("user_id"), artist.alias("artist_id"), count.alias("play_count"),
+        F.get(fields, 0).try_cast("int").alias("user_id"),
+        F.get(fields, 1).try_cast("int").alias("artist_id"),
+        F.get(fields, 2).try_cast("int").cast("double").alias("play_count"),
     )
     return typed.where(
         F.col("user_id").isNotNull() & F.col("artist_id").isNotNull()

@@ -20,13 +20,16 @@ def read_table(
 ) -> DataFrame:
     """Read ``<root>/<name>.parquet``.
 
-    With ``min_partitions``, a scan that splits into fewer partitions is spread
-    round-robin over that many, so the per-line parsing after it runs in
-    parallel.  A large input already has more splits and is left alone.
+    With ``min_partitions``, a scan that splits into fewer partitions is hashed
+    on its row key (``file_name``, ``line_no``) over that many, so the per-line
+    parsing after it runs in parallel; hashing, unlike round-robin, needs no
+    sort to stay deterministic on retry.  A large input already has more splits
+    and is left alone.
     """
     df = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
     if min_partitions and df.rdd.getNumPartitions() < min_partitions:
-        df = df.repartition(min_partitions)
+        keys = [c for c in ("file_name", "line_no") if c in df.columns]
+        df = df.repartition(min_partitions, *keys) if keys else df.repartition(min_partitions)
     return df
 
 
