@@ -151,11 +151,15 @@ def alias_effect_summary(resolved: DataFrame, raw_column: str = "raw_artist_id")
     """Rows remapped and distinct artists before and after resolution, in one row.
 
     ``resolved`` holds the resolved ``artist_id`` and the raw id in
-    ``raw_column``; a self map does not count as remapped.
+    ``raw_column``; a self map does not count as remapped.  Plays are first
+    reduced to one row per (raw, resolved) pair, so the distinct counts run
+    over artists, not over plays.
     """
-    return resolved.agg(
-        F.count(F.lit(1)).alias("n_plays"),
-        F.count(F.when(F.col(raw_column) != F.col("artist_id"), F.lit(1))).alias("n_remapped"),
+    pairs = resolved.groupBy(raw_column, "artist_id").agg(F.count(F.lit(1)).alias("_n"))
+    return pairs.agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("n_plays"),
+        F.coalesce(F.sum(F.when(F.col(raw_column) != F.col("artist_id"), F.col("_n"))), F.lit(0))
+        .cast("long").alias("n_remapped"),
         F.count_distinct(raw_column).alias("n_artists_raw"),
         F.count_distinct("artist_id").alias("n_artists_resolved"),
     )

@@ -99,22 +99,33 @@ def _score_block_pairs(k: int, user_col: str, item_col: str):
             for uids, ufeats, iids, ifeats in zip(
                 pdf["u_ids"], pdf["u_feats"], pdf["i_ids"], pdf["i_feats"]
             ):
-                order = np.argsort(np.asarray(iids), kind="stable")
-                items = np.asarray(iids)[order]
-                imat = np.stack(ifeats)[order].astype(np.float64)
-                umat = np.stack(ufeats).astype(np.float64)
                 users = np.asarray(uids)
+                item_ids = np.asarray(iids)
+                order = np.argsort(item_ids, kind="stable")
+                items = item_ids[order]
+                imat = np.asarray(ifeats, dtype=np.float64).reshape(len(item_ids), -1)[order]
+                umat = np.asarray(ufeats, dtype=np.float64).reshape(len(users), -1)
                 # Rank-one updates in feature order: the same left-to-right
                 # double sum as the single-user scorer, bit for bit.
-                scores = np.zeros((len(users), len(items)))
-                for f in range(umat.shape[1]):
-                    scores += np.multiply.outer(umat[:, f], imat[:, f])
-                kk = min(k, len(items))
-                kth = -np.partition(-scores, kk - 1, axis=1)[:, kk - 1]
+                scores = np.multiply.outer(umat[:, 0], imat[:, 0])
+                step = np.empty_like(scores)
+                for f in range(1, umat.shape[1]):
+                    np.multiply.outer(umat[:, f], imat[:, f], out=step)
+                    scores += step
+                n_items = len(items)
+                kk = min(k, n_items)
+                kth = np.partition(scores, n_items - kk, axis=1)[:, n_items - kk]
                 above = scores > kth[:, None]
                 tied = scores == kth[:, None]
                 room = kk - above.sum(axis=1)
-                chosen = above | (tied & (np.cumsum(tied, axis=1) <= room[:, None]))
+                crowded = np.nonzero(tied.sum(axis=1) > room)[0]
+                # Where more items tie at the k-th score than there is room,
+                # keep the lowest ids: items are in id order, so the first ones.
+                for row in crowded:
+                    keep = np.nonzero(tied[row])[0][: room[row]]
+                    tied[row] = False
+                    tied[row, keep] = True
+                chosen = above | tied
                 rows, cols = np.nonzero(chosen)
                 out.append(pd.DataFrame({
                     user_col: users[rows].astype(np.int32),
@@ -141,7 +152,9 @@ def top_k_for_all_users(
 ) -> DataFrame:
     """Every user's ``k`` best items, ``pos`` 1 to ``k``, ties to the lower item id.
 
-    Users and items are hashed into blocks of about ``block_size``; each user
+    Users and items are hashed into blocks of about ``block_size`` (ids and
+    features collected side by side, the features flattened into one array so
+    they reach NumPy as one buffer; every vector must have the same rank); each user
     block meets each item block once (an equi-join on a replicated block id,
     not a row-level cross join).  Every block pair is scored as one matrix in
     a vectorised task that keeps only each user's top ``k`` of the block, so at
@@ -155,13 +168,17 @@ def top_k_for_all_users(
     users = (
         user_factors.withColumn("u_block", F.pmod(F.xxhash64("id"), F.lit(u_blocks)))
         .groupBy("u_block")
-        .agg(F.collect_list("id").alias("u_ids"), F.collect_list("features").alias("u_feats"))
+        .agg(F.collect_list(F.struct("id", "features")).alias("_rows"))
+        .select("u_block", F.transform("_rows", lambda r: r["id"]).alias("u_ids"),
+                F.flatten(F.transform("_rows", lambda r: r["features"])).alias("u_feats"))
         .withColumn("i_block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(i_blocks - 1).cast("long"))))
     )
     items = (
         item_factors.withColumn("i_block", F.pmod(F.xxhash64("id"), F.lit(i_blocks)))
         .groupBy("i_block")
-        .agg(F.collect_list("id").alias("i_ids"), F.collect_list("features").alias("i_feats"))
+        .agg(F.collect_list(F.struct("id", "features")).alias("_rows"))
+        .select("i_block", F.transform("_rows", lambda r: r["id"]).alias("i_ids"),
+                F.flatten(F.transform("_rows", lambda r: r["features"])).alias("i_feats"))
     )
     pairs = users.join(items, "i_block").select("u_ids", "u_feats", "i_ids", "i_feats")
     score, schema = _score_block_pairs(k, user_col, item_col)

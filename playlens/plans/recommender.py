@@ -31,12 +31,22 @@ MODEL_PARAMS = dict(rank=10, max_iter=5, reg_param=0.01, alpha=1.0, seed=42, blo
 
 def fit_factors(spark: SparkSession, ratings: DataFrame, out_dir: str | None = None,
                 **params) -> DataFrame:
-    """Fit on ``ratings`` and save the factor table; return it as stored."""
+    """Fit on ``ratings`` and save the factor table; return it as stored.
+
+    The training rows (user, artist, rating) are written once to
+    ``out_dir/ratings`` and the model is fitted from that table: training
+    reads its input several times, and a narrow stored table is far cheaper to
+    re-read than re-parsing and resolving the raw lines each time.  Factors go
+    to ``out_dir/factors``.
+    """
     out_dir = out_dir or fresh_output_dir(spark, "factors")
-    model = factor_ops.fit_implicit_als(ratings, **{**MODEL_PARAMS, **params})
+    training = ratings.select("user_id", "artist_id", "rating")
+    training.write.mode("overwrite").parquet(f"{out_dir}/ratings")
+    stored = spark.read.schema(training.schema).parquet(f"{out_dir}/ratings")
+    model = factor_ops.fit_implicit_als(stored, **{**MODEL_PARAMS, **params})
     table = factor_ops.factor_table(model)
-    table.write.mode("overwrite").parquet(out_dir)
-    return spark.read.schema(table.schema).parquet(out_dir)
+    table.write.mode("overwrite").parquet(f"{out_dir}/factors")
+    return spark.read.schema(table.schema).parquet(f"{out_dir}/factors")
 
 
 def fit_implicit_factors(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:

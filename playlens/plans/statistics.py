@@ -150,19 +150,22 @@ FROM plays GROUP BY user_id, artist_id, play_count HAVING count(*) >= 2"""
 
 
 def statistics_values(plays: DataFrame) -> DataFrame:
-    """One row: play rows, mean and largest histogram frequency.
+    """One row: play rows, mean and largest histogram frequency, from one scan.
 
-    Both histogram numbers come from one aggregate over the histogram, and the
-    row count from one over the plays; the two one-row results are combined
-    through scalar subqueries, so nothing is collected.
+    The per-user aggregate also counts each user's lines, the histogram carries
+    those counts along, and the last one-row aggregate adds them up, so the row
+    count needs no second pass over the plays.
     """
-    histogram = stats.user_total_histogram(plays)
-    frequencies = histogram.agg(
-        F.avg("n_users").alias("mean_frequency"), F.max("n_users").alias("max_frequency")
+    per_user = plays.groupBy("user_id").agg(
+        F.sum("play_count").alias("total_plays"), F.count(F.lit(1)).alias("n_lines")
     )
-    n_rows = stats.row_count(plays)
-    return frequencies.select(
-        n_rows.select("n_rows").scalar().alias("n_rows"), "mean_frequency", "max_frequency"
+    histogram = per_user.groupBy("total_plays").agg(
+        F.count(F.lit(1)).alias("n_users"), F.sum("n_lines").alias("n_lines")
+    )
+    return histogram.agg(
+        F.coalesce(F.sum("n_lines"), F.lit(0)).cast("long").alias("n_rows"),
+        F.avg("n_users").alias("mean_frequency"),
+        F.max("n_users").alias("max_frequency"),
     )
 
 
