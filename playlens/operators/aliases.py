@@ -79,6 +79,10 @@ def alias_conflicts(pairs: DataFrame) -> DataFrame:
     )
 
 
+# Pointer-doubling rounds between checkpoints of the chain table.
+CHAIN_CHECKPOINT_ROUNDS = 3
+
+
 def alias_chain_closure(alias_map: DataFrame) -> DataFrame:
     """Follow every alias chain to its end, by pointer doubling.
 
@@ -91,8 +95,8 @@ def alias_chain_closure(alias_map: DataFrame) -> DataFrame:
     node's pointer has jumped ``2^r`` steps; ``ceil(log2(n))`` rounds settle
     every chain of ``n`` nodes.  Ids that are not keys point at themselves and
     take no step.  The loop stops early once no chain is still moving, and the
-    table is checkpointed (to the session's checkpoint folder) every round so
-    the plan stays one join deep.
+    table is checkpointed (to the session's checkpoint folder) every few rounds
+    so the plan stays a few joins deep.
     """
     keys = alias_map.select(F.col("alias_id").alias("node"), F.col("canonical_id").alias("nxt"))
     ends = (
@@ -112,24 +116,23 @@ def alias_chain_closure(alias_map: DataFrame) -> DataFrame:
     n_nodes = state.count()
     rounds = max(1, math.ceil(math.log2(max(n_nodes, 2))))
     for r in range(rounds):
-        moving = state.where(F.col("is_key") & (F.col("steps") == F.lit(2 ** r)))
-        if moving.limit(1).count() == 0:
-            break
+        if r % CHAIN_CHECKPOINT_ROUNDS == 0:
+            moving = state.where(F.col("is_key") & (F.col("steps") == F.lit(2 ** r)))
+            if moving.limit(1).count() == 0:
+                break
         ahead = state.select(
             F.col("node").alias("_n"), F.col("nxt").alias("_nxt"),
             F.col("steps").alias("_steps"), F.col("low").alias("_low"),
         )
-        state = (
-            state.join(ahead, state["nxt"] == ahead["_n"])
-            .select(
-                "node",
-                F.col("_nxt").alias("nxt"),
-                (F.col("steps") + F.col("_steps")).alias("steps"),
-                F.least("low", "_low").alias("low"),
-                "is_key",
-            )
-            .checkpoint()
+        state = state.join(ahead, state["nxt"] == ahead["_n"]).select(
+            "node",
+            F.col("_nxt").alias("nxt"),
+            (F.col("steps") + F.col("_steps")).alias("steps"),
+            F.least("low", "_low").alias("low"),
+            "is_key",
         )
+        if (r + 1) % CHAIN_CHECKPOINT_ROUNDS == 0:
+            state = state.checkpoint()
     # A pointer that still sits on a key after 2^rounds >= n steps is on a
     # loop; the loop's smallest id is the smallest id that node passes over a
     # full lap, which its own ``low`` already covers.
