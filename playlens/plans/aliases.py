@@ -54,7 +54,7 @@ def resolve_play_aliases(spark: SparkSession, root: str, out_dir: str | None = N
     """Write and return the training ratings: every valid play, artist resolved one hop."""
     out_dir = out_dir or fresh_output_dir(spark, "resolve_play_aliases")
     ratings = load_ratings(spark, root)
-    ratings.write.mode("overwrite").parquet(out_dir)
+    ratings.write.mode("errorifexists").parquet(out_dir)
     return spark.read.schema(ratings.schema).parquet(out_dir)
 
 

@@ -41,11 +41,11 @@ def fit_factors(spark: SparkSession, ratings: DataFrame, out_dir: str | None = N
     """
     out_dir = out_dir or fresh_output_dir(spark, "factors")
     training = ratings.select("user_id", "artist_id", "rating")
-    training.write.mode("overwrite").parquet(f"{out_dir}/ratings")
+    training.write.mode("errorifexists").parquet(f"{out_dir}/ratings")
     stored = spark.read.schema(training.schema).parquet(f"{out_dir}/ratings")
     model = factor_ops.fit_implicit_als(stored, **{**MODEL_PARAMS, **params})
     table = factor_ops.factor_table(model)
-    table.write.mode("overwrite").parquet(f"{out_dir}/factors")
+    table.write.mode("errorifexists").parquet(f"{out_dir}/factors")
     return spark.read.schema(table.schema).parquet(f"{out_dir}/factors")
 
 
@@ -81,7 +81,7 @@ def recommend_for_all_users(spark: SparkSession, root: str, k: int = 5,
         factor_ops.side_factors(factors, "user"), factor_ops.side_factors(factors, "item"),
         k, item_col="artist_id",
     ))
-    recs.write.mode("overwrite").parquet(out_dir)
+    recs.write.mode("errorifexists").parquet(out_dir)
     return spark.read.schema(recs.schema).parquet(out_dir)
 
 

@@ -41,7 +41,8 @@ def write_valid_and_quarantine(
     Both go to one Parquet table partitioned by ``status``; the typed table and
     the quarantine are the two partitions, read back with partition pruning.
     ``keep`` filters rows that belong to neither (for example blank alias keys).
-    Returns the two tables as read back from storage.
+    Returns the two tables as read back from storage.  ``out_dir`` must not
+    exist yet; an existing folder is never cleared.
     """
     rows = parsed if keep is None else parsed.where(keep)
     columns = list(dict.fromkeys(typed_columns + QUARANTINE_COLUMNS))
@@ -51,7 +52,7 @@ def write_valid_and_quarantine(
         *[line.alias("line") if c == "line" else F.col(c) for c in columns],
         status.alias("status"),
     )
-    out.write.mode("overwrite").partitionBy("status").parquet(out_dir)
+    out.write.mode("errorifexists").partitionBy("status").parquet(out_dir)
     stored = spark.read.schema(out.schema).parquet(out_dir)
     typed = stored.where(F.col("status") == "valid").select(*typed_columns)
     quarantine = stored.where(F.col("status") == "quarantine").select(*QUARANTINE_COLUMNS)

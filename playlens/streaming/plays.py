@@ -37,10 +37,15 @@ def start_query(writer, continuous: bool, interval: str) -> StreamingQuery:
 
 
 def batch_writer(out_dir: str):
-    """A foreachBatch function writing each micro-batch to its own folder, idempotently."""
+    """A foreachBatch function appending each micro-batch under its batch id.
+
+    A batch replayed after a failure appends the same rows again; the readers
+    keep one row per (batch, key), so a replay changes nothing and no folder is
+    ever cleared.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
+        batch.write.mode("append").parquet(f"{out_dir}/batch_id={batch_id}")
 
     return write
 
@@ -55,7 +60,7 @@ def read_batches(spark: SparkSession, out_dir: str, schema: str) -> DataFrame:
 
 
 def _latest_per_key(batches: DataFrame, key: list[str], values: list[str]) -> DataFrame:
-    """For each key, the values written by the latest micro-batch."""
+    """For each key, the values written by the latest micro-batch (replays collapse)."""
     latest = batches.groupBy(*key).agg(
         F.max_by(F.struct(*values), F.col("batch_id")).alias("_v")
     )
@@ -213,7 +218,7 @@ def _histogram_deltas(out_dir: str):
         )
         deltas = (arrivals.unionByName(departures).groupBy("total_plays")
                   .agg(F.sum("delta").cast("long").alias("delta")).where(F.col("delta") != 0))
-        deltas.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
+        deltas.write.mode("append").parquet(f"{out_dir}/batch_id={batch_id}")
 
     return write
 
@@ -247,7 +252,8 @@ def start_user_total_histogram(
 def stored_user_total_histogram(spark: SparkSession, out_dir: str) -> DataFrame:
     """The current histogram: totals some user holds, with their user count."""
     batches = read_batches(spark, out_dir, "total_plays DOUBLE, delta BIGINT")
-    return (batches.groupBy("total_plays").agg(F.sum("delta").alias("n_users"))
+    once = batches.dropDuplicates(["batch_id", "total_plays"])
+    return (once.groupBy("total_plays").agg(F.sum("delta").alias("n_users"))
             .where(F.col("n_users") > 0))
 
 

@@ -46,3 +46,20 @@ def test_catalog_upsert_renames_and_adds(spark):
     lines = line_files(spark, {"1-full.tsv": ["1\tOne", "2\tTwo"], "2-delta.tsv": ["2\tDos", "3\tThree", "bad"]})
     table = {r.artist_id: r.name for r in inc.upsert_catalog_files(spark, lines, store).collect()}
     assert table == {1: "One", 2: "Dos", 3: "Three"}
+
+
+def test_writers_refuse_an_existing_folder(spark):
+    import os
+
+    import pytest
+    from pyspark.errors import PySparkException
+
+    from playlens.sources.plays import ingest_play_lines
+
+    folder = tempfile.mkdtemp(prefix="playlens-exists-")
+    keep = os.path.join(folder, "keep.txt")
+    with open(keep, "w") as handle:
+        handle.write("not ours")
+    with pytest.raises(PySparkException):
+        ingest_play_lines(spark, line_files(spark, PLAY_FILES), folder)
+    assert os.path.exists(keep)

@@ -92,3 +92,15 @@ def test_histogram_moves_users_between_totals(spark):
     run_until_caught_up(P.start_user_total_histogram(spark, landing, out, ckpt))
     second = {r.total_plays: r.n_users for r in P.stored_user_total_histogram(spark, out).collect()}
     assert second == {14.0: 1, 2.0: 1, 7.0: 1, 20.0: 1}
+
+
+def test_a_replayed_micro_batch_changes_nothing(spark):
+    out = tempfile.mkdtemp(prefix="playlens-replay-") + "/out"
+    write = P.batch_writer(out)
+    first = spark.createDataFrame([(1, 5.0), (2, 3.0)], "user_id INT, total_plays DOUBLE")
+    second = spark.createDataFrame([(1, 9.0)], "user_id INT, total_plays DOUBLE")
+    write(first, 0)
+    write(second, 1)
+    write(second, 1)  # the same batch again, as after a restart mid-batch
+    got = {r.user_id: r.total_plays for r in P.stored_plays_by_user(spark, out).collect()}
+    assert got == {1: 9.0, 2: 3.0}
