@@ -21,10 +21,10 @@ from playlens.plans.statistics import play_statistics_job
 from playlens.sources.catalog import current_names
 from playlens.sources.tables import fresh_output_dir
 
-# The example user of the bundled sample tables; the original program asked
-# for user 2093760, which the entry-point report still uses by default.
+# The example user of the sample tables, and the user the entry-point report
+# asks for by default (absent from the sample tables, so its list is empty).
 EXAMPLE_USER_ID = 1000213
-ORIGINAL_USER_ID = 2093760
+REPORT_USER_ID = 2093760
 
 MODEL_PARAMS = dict(rank=10, max_iter=5, reg_param=0.01, alpha=1.0, seed=42, blocks=8)
 
@@ -123,7 +123,7 @@ def report_lines(recs: DataFrame) -> DataFrame:
 
 def recommendation_report(spark: SparkSession, root: str, user_id: int = EXAMPLE_USER_ID,
                           k: int = 5) -> DataFrame:
-    """The recommendation lines as the original program prints them."""
+    """The recommendation lines as the entry-point report prints them."""
     return report_lines(recommend_for_user(spark, root, user_id, k))
 
 
@@ -137,7 +137,7 @@ def _stamp(label: str) -> None:
     print(f"current date & time: {datetime.now().isoformat(sep=' ', timespec='seconds')} ({label})")
 
 
-def run_all_reports(spark: SparkSession, root: str, user_id: int = ORIGINAL_USER_ID,
+def run_all_reports(spark: SparkSession, root: str, user_id: int = REPORT_USER_ID,
                     k: int = 5) -> DataFrame:
     """Program entry point: the matrix, recommender and statistics jobs, in that order.
 

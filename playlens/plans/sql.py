@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the line formats, shared by the jobs' checks.
+"""Expected-result SQL (DuckDB dialect) for the line formats, shared by the jobs' checks.
 
 Each job module states what it computes as one SQL constant built from these
 common table expressions over the raw tables ``play_lines``, ``alias_lines``,

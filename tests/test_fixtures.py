@@ -14,6 +14,7 @@ from playlens.sources.matrix import parse_matrix_lines, valid_matrix_rows
 from playlens.sources.plays import parse_play_lines, valid_plays
 from tests.helpers import line_files, line_table
 
+# Made-up play and alias lines; the expected values below are worked out by hand.
 PLAYS = ["1 10 5", "1 11 3", "2 10 2", "2 12 6", "3 13 1", "3 13 7", "4 14 20", "5 10 9", "5 15 11"]
 ALIASES = ["11\t10", "12\t11", "\t99", "", "13\t10", "13\t14", "15\t15\textra"]
 

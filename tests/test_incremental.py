@@ -9,6 +9,7 @@ from playlens.sources.plays import valid_plays
 from tests.conftest import rows_of
 from tests.helpers import line_files
 
+# Made-up play files, with bad lines on purpose.
 PLAY_FILES = {
     "p/1.txt": ["1 10 5", "bad", "1 10 5"],
     "p/2.txt": ["2 11 3"],

@@ -1,4 +1,4 @@
-"""Ingestion, alias, catalog and matrix jobs against their reference SQL."""
+"""Ingestion, alias, catalog and matrix jobs against their expected-result SQL."""
 
 import pytest
 
@@ -39,7 +39,7 @@ QUARANTINES = [
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, folder, job, sql):
+def test_matches_expected_sql(spark, folder, job, sql):
     root = data_dir(folder)
     assert_frames_match(job(spark, root).toPandas(), duck_query(root, sql))
 

@@ -33,6 +33,7 @@ def test_user_total_histogram_aggregates_partially_twice(spark):
 
 
 def test_top_k_is_a_per_task_top_k(spark):
+    # Made-up factors.
     users = spark.createDataFrame([(1, [1.0, 0.0])], "id INT, features ARRAY<FLOAT>")
     items = spark.createDataFrame([(i, [float(i), 1.0]) for i in range(20)], "id INT, features ARRAY<FLOAT>")
     text = plan(Fa.top_k_for_user(users, items, 1, 3))

@@ -1,4 +1,4 @@
-"""Play statistics jobs against their reference SQL, on small and odd tables."""
+"""Play statistics jobs against their expected-result SQL, on small and odd tables."""
 
 import pytest
 
@@ -26,7 +26,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, folder, job, sql):
+def test_matches_expected_sql(spark, folder, job, sql):
     root = data_dir(folder)
     actual = job(spark, root).toPandas()
     expected = duck_query(root, sql)
