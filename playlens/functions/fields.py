@@ -19,10 +19,10 @@ SIGNED_DIGITS = r"\A[+-]?[0-9]+\z"
 DECIMAL_NUMBER = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Characters the JVM's String.trim removes from both ends: code points up to U+0020.
-CONTROL_OR_SPACE_EDGES = r"\A[\x00-\x20]+|[\x00-\x20]+\z"
+CONTROL_OR_SPACE = "".join(chr(c) for c in range(0x21))
 
-# Name padding removed from catalog names: spaces, tabs and no-break spaces.
-NAME_PADDING_EDGES = "\\A[ \\t\\u00A0]+|[ \\t\\u00A0]+\\z"
+# Name padding removed from catalog names: space, tab and no-break space.
+NAME_PADDING = " \t\u00a0"
 
 
 def int32_or_null(field: Column) -> Column:
@@ -45,18 +45,21 @@ def int32_problem(field: Column, name: str) -> Column:
 
 
 def strip_trailing_spaces(line: Column) -> Column:
-    """Remove trailing U+0020 characters only (tabs and no-break spaces stay)."""
-    return F.regexp_replace(line, r" +\z", "")
+    """Remove trailing U+0020 characters only (tabs and no-break spaces stay).
+
+    Spark's one-argument ``rtrim`` trims exactly the space character.
+    """
+    return F.rtrim(line)
 
 
 def jvm_trim(text: Column) -> Column:
     """Strip leading and trailing characters with code point up to U+0020."""
-    return F.regexp_replace(text, CONTROL_OR_SPACE_EDGES, "")
+    return F.trim(text, F.lit(CONTROL_OR_SPACE))
 
 
 def strip_name_padding(text: Column) -> Column:
     """Strip leading and trailing spaces, tabs and U+00A0 from a name."""
-    return F.regexp_replace(text, NAME_PADDING_EDGES, "")
+    return F.trim(text, F.lit(NAME_PADDING))
 
 
 def clean_tokens(line: Column) -> Column:

@@ -34,8 +34,14 @@ def read_table(
 
 
 def read_growing_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read a table that grows with the data, with at least the session's parallelism."""
-    return read_table(spark, root, name, spark.sparkContext.defaultParallelism)
+    """Read a table that grows with the data, as Spark splits it.
+
+    Parsing runs right after the scan in the same stage.  Spreading a narrow
+    scan over more tasks first was measured slower than parsing in the scan's
+    own tasks, because it adds a shuffle of the raw lines; pass
+    ``min_partitions`` to :func:`read_table` where the per-line work is heavy.
+    """
+    return read_table(spark, root, name)
 
 
 def shared_dir(spark: SparkSession) -> str:
