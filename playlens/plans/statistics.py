@@ -180,14 +180,18 @@ SELECT (SELECT count(*) FROM plays) AS n_rows, avg(n_users) AS mean_frequency,
 FROM ({_HISTOGRAM})"""
 
 
-def play_report(spark: SparkSession, root: str) -> DataFrame:
-    """The statistics report: the three numbers as grouped integers (empty for NULL)."""
+def play_report(spark: SparkSession, root: str, stamp: bool = False) -> DataFrame:
+    """The statistics report: the three numbers as grouped integers (empty for NULL).
+
+    With ``stamp``, a ``run_time`` column holds the time the report ran.
+    """
     values = statistics_values(load_plays(spark, root))
-    return values.select(
+    report = values.select(
         grouped_integer_or_empty(F.col("n_rows")).alias("n_rows_text"),
         grouped_integer_or_empty(F.col("mean_frequency")).alias("mean_frequency_text"),
         grouped_integer_or_empty(F.col("max_frequency")).alias("max_frequency_text"),
     )
+    return report.withColumn("run_time", F.current_timestamp()) if stamp else report
 
 
 PLAY_REPORT_SQL = with_ctes(PLAYS_CTE) + f"""
