@@ -28,6 +28,7 @@ from playlens.operators import stats
 from playlens.operators.aliases import resolve_artist_ids
 from playlens.sources.plays import PLAY_COLUMNS, parse_play_lines
 from playlens.sources.validation import QUARANTINE_COLUMNS
+from playlens.sources.text_files import number_lines, with_file_metadata
 from playlens.streaming.landing import landed_files
 
 
@@ -102,6 +103,65 @@ def stored_stream_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
     return stored.where(F.col("status") == "quarantine").select(*QUARANTINE_COLUMNS)
 
 
+# Ingest of raw text files ------------------------------------------------------------
+
+def start_text_play_ingest(
+    spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
+    max_files_per_trigger: int | None = None, continuous: bool = False, interval: str = "1 minute",
+) -> StreamingQuery:
+    """Ingest raw play text files as they land under ``landing_dir`` (subfolders included).
+
+    Each micro-batch numbers its files' lines as the batch text scanner does
+    (a file is always read whole by one micro-batch), takes the file's
+    modification time as ``landed_at``, validates the lines and appends typed
+    plays and quarantined lines under ``out_dir/batch_id=N``.
+    """
+    reader = spark.readStream.option("recursiveFileLookup", "true")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    raw = with_file_metadata(reader.text(landing_dir))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        parsed = parse_play_lines(number_lines(batch, landing_dir, with_landing_time=True))
+        rows = parsed.select(
+            *PLAY_COLUMNS, "landed_at",
+            F.when(F.col("reason").isNotNull(), F.col("line")).alias("line"),
+            "reason",
+            F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("quarantine"))
+            .alias("status"),
+        )
+        rows.write.mode("append").partitionBy("status").parquet(f"{out_dir}/batch_id={batch_id}")
+
+    writer = raw.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir)
+    return start_query(writer, continuous, interval)
+
+
+_TEXT_INGEST_SCHEMA = ("file_name STRING, line_no BIGINT, user_id INT, artist_id INT, "
+                       "play_count DOUBLE, landed_at TIMESTAMP, line STRING, reason STRING, "
+                       "batch_id BIGINT, status STRING")
+
+
+def _text_ingest_rows(spark: SparkSession, out_dir: str) -> DataFrame:
+    try:
+        stored = spark.read.schema(_TEXT_INGEST_SCHEMA).parquet(out_dir)
+    except AnalysisException:
+        stored = spark.createDataFrame([], _TEXT_INGEST_SCHEMA)
+    # A replayed micro-batch appends its rows again; keep one copy per line.
+    return stored.dropDuplicates(["batch_id", "file_name", "line_no"])
+
+
+def stored_text_plays(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Typed plays the text ingest stream has written so far."""
+    rows = _text_ingest_rows(spark, out_dir)
+    return rows.where(F.col("status") == "valid").select(*PLAY_COLUMNS)
+
+
+def stored_text_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Quarantined lines the text ingest stream has written so far."""
+    rows = _text_ingest_rows(spark, out_dir)
+    return rows.where(F.col("status") == "quarantine").select(*QUARANTINE_COLUMNS)
+
+
 # Resolved ratings ---------------------------------------------------------------------
 
 def start_resolved_ratings(

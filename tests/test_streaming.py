@@ -104,3 +104,25 @@ def test_a_replayed_micro_batch_changes_nothing(spark):
     write(second, 1)  # the same batch again, as after a restart mid-batch
     got = {r.user_id: r.total_plays for r in P.stored_plays_by_user(spark, out).collect()}
     assert got == {1: 9.0, 2: 3.0}
+
+
+def test_text_files_landing_in_two_steps(spark):
+    from playlens.sources.plays import quarantined_plays
+
+    base = tempfile.mkdtemp(prefix="playlens-text-stream-")
+    landing, out, ckpt = f"{base}/landing", f"{base}/out", f"{base}/ckpt"
+    for step in ([0, 1], [2, 3]):
+        for i in step:
+            name, _, lines = FILES[i]
+            path = os.path.join(landing, name)
+            os.makedirs(os.path.dirname(path), exist_ok=True)
+            with open(path, "w", encoding="utf-8", newline="") as handle:
+                handle.write("".join(line + "\n" for line in lines))
+            t = time.time() - 1000 + i
+            os.utime(path, (t, t))
+        run_until_caught_up(P.start_text_play_ingest(spark, landing, out, ckpt, max_files_per_trigger=1))
+    lines = _all_lines(spark)
+    assert_frames_match(P.stored_text_plays(spark, out).toPandas(), valid_plays(lines).toPandas())
+    got_bad = P.stored_text_quarantine(spark, out).select("file_name", "line_no", "line").toPandas()
+    want_bad = quarantined_plays(lines).select("file_name", "line_no", "line").toPandas()
+    assert_frames_match(got_bad, want_bad)
