@@ -30,11 +30,6 @@ def int32_or_null(field: Column) -> Column:
     return F.when(field.rlike(SIGNED_DIGITS), field.try_cast("int"))
 
 
-def is_int32(field: Column) -> Column:
-    """True when the field is an optionally signed ASCII-digit 32-bit integer; never NULL."""
-    return F.coalesce(int32_or_null(field).isNotNull(), F.lit(False))
-
-
 def int32_problem(field: Column, name: str) -> Column:
     """A short reason why ``field`` is not a 32-bit integer, or NULL when it is one."""
     return (

@@ -2,7 +2,6 @@
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from playlens.operators import factors as Fa
 from playlens.plans.aliases import load_ratings

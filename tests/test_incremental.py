@@ -47,6 +47,8 @@ def test_catalog_upsert_renames_and_adds(spark):
     lines = line_files(spark, {"1-full.tsv": ["1\tOne", "2\tTwo"], "2-delta.tsv": ["2\tDos", "3\tThree", "bad"]})
     table = {r.artist_id: r.name for r in inc.upsert_catalog_files(spark, lines, store).collect()}
     assert table == {1: "One", 2: "Dos", 3: "Three"}
+    bad = inc.catalog_quarantine(spark, store).collect()
+    assert [(r.file_name, r.line_no, r.line) for r in bad] == [("2-delta.tsv", 3, "bad")]
 
 
 def test_writers_refuse_an_existing_folder(spark):

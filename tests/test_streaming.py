@@ -75,6 +75,12 @@ def test_restart_gives_the_batch_result(spark, job):
         "audit": play_file_audit(lines).drop("landed_at"),
     }[job]
     got = read(spark, out)
+    if job == "ingest":
+        from playlens.sources.plays import quarantined_plays
+
+        bad = P.stored_stream_quarantine(spark, out).select("file_name", "line_no", "line")
+        want = quarantined_plays(lines).select("file_name", "line_no", "line")
+        assert_frames_match(bad.toPandas(), want.toPandas())
     if job == "audit":
         got = got.drop("landed_at")
     assert_frames_match(got.toPandas(), expected.toPandas())
