@@ -87,7 +87,7 @@ def test_play_line_validity(spark):
 
 
 def test_alias_line_validity(spark):
-    lines = ["", "\t5", "\t", "5", "5\t", "x\t5", " 5\t6", "5\t6 ", "5\t6\tmerged", "-5\t+6"]
+    lines = ["", "\t5", "\t", "5", "5\t", "x\t5", " 5\t6", "5\t6\u00a0", "5\t6\tmerged", "-5\t+6"]
     parsed = parse_alias_lines(line_table(spark, lines)).orderBy("line_no").collect()
     kinds = ["dropped" if r.blank_key else ("valid" if r.reason is None else "bad") for r in parsed]
     assert kinds == ["dropped"] * 3 + ["bad"] * 5 + ["valid"] * 2
@@ -96,7 +96,7 @@ def test_alias_line_validity(spark):
 
 def test_catalog_names(spark):
     lines = line_files(spark, {
-        "full.tsv": ["7\t The Band  ", "8\tOther ", "no tab", "id-9\tX", "10\t  ", "11\tA\tB"],
+        "full.tsv": ["7\t The Band  ", "8\tOther\u00a0", "no tab", "id-9\tX", "10\t  ", "11\tA\tB"],
         "delta.tsv": ["7\tRenamed"],
     })
     parsed = parse_artist_lines(lines)
