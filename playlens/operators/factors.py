@@ -30,16 +30,21 @@ def fit_implicit_als(
     reg_param: float = 0.01,
     alpha: float = 1.0,
     seed: int = 42,
-    blocks: int = 8,
+    blocks: int | None = None,
     user_col: str = "user_id",
     item_col: str = "artist_id",
     rating_col: str = "rating",
 ) -> ALSModel:
     """Fit implicit ALS with signs unconstrained and a fixed seed and block count.
 
-    The same seed and block count reproduce the same factors; raise ``blocks``
-    with the cluster so that each factor block fits one task comfortably.
+    The same seed and block count reproduce the same factors.  ``blocks``
+    defaults to the session's default parallelism, so every task of a
+    half-iteration gets a share of the factors however large the cluster, and
+    reruns on the same cluster agree; pass it explicitly to pin results across
+    clusters.
     """
+    if blocks is None:
+        blocks = ratings.sparkSession.sparkContext.defaultParallelism
     als = ALS(
         rank=rank, maxIter=max_iter, regParam=reg_param, alpha=alpha, implicitPrefs=True,
         nonnegative=False, seed=seed, numUserBlocks=blocks, numItemBlocks=blocks,

@@ -26,7 +26,9 @@ from playlens.sources.tables import fresh_output_dir
 EXAMPLE_USER_ID = 1000213
 REPORT_USER_ID = 2093760
 
-MODEL_PARAMS = dict(rank=10, max_iter=5, reg_param=0.01, alpha=1.0, seed=42, blocks=8)
+# Model parameters: rank 10, 5 iterations, lambda 0.01, alpha 1.0, a fixed seed;
+# the block count follows the session (see fit_implicit_als).
+MODEL_PARAMS = dict(rank=10, max_iter=5, reg_param=0.01, alpha=1.0, seed=42)
 
 
 def fit_factors(spark: SparkSession, ratings: DataFrame, out_dir: str | None = None,
