@@ -14,6 +14,11 @@ from pyspark.sql import functions as F
 from playlens.operators.ordering import with_sorted_positions
 
 
+def project_play_columns(plays: DataFrame, *columns: str) -> DataFrame:
+    """The given play columns, one row per play: duplicates are kept, nothing is merged."""
+    return plays.select(*columns)
+
+
 def row_count(df: DataFrame, name: str = "n_rows") -> DataFrame:
     """One row: the number of rows (play rows, not distinct users)."""
     return df.agg(F.count(F.lit(1)).alias(name))

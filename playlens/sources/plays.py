@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlens.functions.fields import int32_problem, strip_trailing_spaces
+from playlens.functions.fields import SIGNED_DIGITS, int32_problem, strip_trailing_spaces
 from playlens.sources.validation import (
     fail_on_invalid,
     quarantine_rows,
@@ -76,12 +76,17 @@ def parse_play_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def valid_plays(lines: DataFrame, strict: bool = False) -> DataFrame:
+def valid_plays(lines: DataFrame, strict: bool = False, extra_fields: bool = False) -> DataFrame:
     """Typed plays ``(file_name, line_no, user_id, artist_id, play_count)``.
 
     Invalid lines are left out, or fail the job when ``strict`` is set.  The
     lenient path never builds a reason: a shape filter, then three casts.
+    With ``extra_fields``, lines with more than three fields are accepted when
+    every field is a 32-bit integer, and the fields after the third are
+    ignored (a reading suited to statistics, not to training).
     """
+    if extra_fields:
+        return _plays_with_extra_fields(lines)
     if strict:
         return fail_on_invalid(parse_play_lines(lines), "play").select(*PLAY_COLUMNS)
     shaped = lines.where(F.col("line").rlike(PLAY_LINE_SHAPE))
@@ -98,6 +103,18 @@ def valid_plays(lines: DataFrame, strict: bool = False) -> DataFrame:
     )
 
 
+def _plays_with_extra_fields(lines: DataFrame) -> DataFrame:
+    fields = F.split(F.rtrim(F.col("line")), " ", -1)
+    every_int = F.forall(fields, lambda f: f.rlike(SIGNED_DIGITS) & f.try_cast("int").isNotNull())
+    kept = lines.where((F.size(fields) >= 3) & every_int)
+    return kept.select(
+        "file_name", "line_no",
+        F.get(fields, 0).try_cast("int").alias("user_id"),
+        F.get(fields, 1).try_cast("int").alias("artist_id"),
+        F.get(fields, 2).try_cast("int").cast("double").alias("play_count"),
+    )
+
+
 def quarantined_plays(lines: DataFrame) -> DataFrame:
     """Invalid play lines as ``(file_name, line_no, line, reason)``."""
     return quarantine_rows(parse_play_lines(lines))

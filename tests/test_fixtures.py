@@ -116,3 +116,16 @@ def test_strict_mode_fails_even_for_a_count(spark, kind):
         df = valid_alias_pairs(line_table(spark, ["1\t2", "x\t2"]), strict=True)
     with pytest.raises(PySparkException):
         df.count()
+
+
+def test_extra_integer_fields_only_when_asked(spark):
+    lines = line_table(spark, ["1 2 3 4", "1 2 3", "1 2 3 x", "1 2 3 4 "])
+    assert valid_plays(lines).count() == 1
+    extra = valid_plays(lines, extra_fields=True).orderBy("line_no").collect()
+    assert [(r.line_no, r.user_id, r.artist_id, r.play_count) for r in extra] == [
+        (1, 1, 2, 3.0), (2, 1, 2, 3.0), (4, 1, 2, 3.0)]
+
+
+def test_projection_keeps_duplicates(spark):
+    plays = valid_plays(line_table(spark, PLAYS))
+    assert S.project_play_columns(plays, "user_id", "play_count").count() == len(PLAYS)
