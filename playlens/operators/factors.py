@@ -96,14 +96,44 @@ def top_k_for_user(
 
 
 def _score_block_pairs(k: int, user_col: str, item_col: str):
-    """Per (user block, item block) pair: each user's top ``k`` items of the block."""
+    """Score (user block, item block) pairs; keep each user's top ``k`` per user block.
+
+    Pairs of one user block that arrive one after another (as they do when the
+    item blocks are broadcast) are merged inside the task, so at most ``k``
+    rows per user leave it; otherwise ``k`` per user and item block.
+    """
+
+    def top_k_rows(users, items, scores, k):
+        """Row and column indices of each user's top ``k`` (items in id order; ties to lower ids)."""
+        n_items = len(items)
+        kk = min(k, n_items)
+        kth = np.partition(scores, n_items - kk, axis=1)[:, n_items - kk]
+        above = scores > kth[:, None]
+        tied = scores == kth[:, None]
+        room = kk - above.sum(axis=1)
+        # Where more items tie at the k-th score than there is room, keep the
+        # lowest ids: items are in id order, so the first ones.
+        for row in np.nonzero(tied.sum(axis=1) > room)[0]:
+            keep = np.nonzero(tied[row])[0][: room[row]]
+            tied[row] = False
+            tied[row, keep] = True
+        return np.nonzero(above | tied)
+
+    def best_of(frames):
+        merged = pd.concat(frames, ignore_index=True)
+        merged = merged.sort_values([user_col, "score", item_col], ascending=[True, False, True])
+        return merged.groupby(user_col, sort=False).head(k)
 
     def score(batches):
+        current, pending = None, []
         for pdf in batches:
-            out = []
-            for uids, ufeats, iids, ifeats in zip(
-                pdf["u_ids"], pdf["u_feats"], pdf["i_ids"], pdf["i_feats"]
+            for ublock, uids, ufeats, iids, ifeats in zip(
+                pdf["u_block"], pdf["u_ids"], pdf["u_feats"], pdf["i_ids"], pdf["i_feats"]
             ):
+                if ublock != current and pending:
+                    yield best_of(pending)
+                    pending = []
+                current = ublock
                 users = np.asarray(uids)
                 item_ids = np.asarray(iids)
                 order = np.argsort(item_ids, kind="stable")
@@ -117,28 +147,14 @@ def _score_block_pairs(k: int, user_col: str, item_col: str):
                 for f in range(1, umat.shape[1]):
                     np.multiply.outer(umat[:, f], imat[:, f], out=step)
                     scores += step
-                n_items = len(items)
-                kk = min(k, n_items)
-                kth = np.partition(scores, n_items - kk, axis=1)[:, n_items - kk]
-                above = scores > kth[:, None]
-                tied = scores == kth[:, None]
-                room = kk - above.sum(axis=1)
-                crowded = np.nonzero(tied.sum(axis=1) > room)[0]
-                # Where more items tie at the k-th score than there is room,
-                # keep the lowest ids: items are in id order, so the first ones.
-                for row in crowded:
-                    keep = np.nonzero(tied[row])[0][: room[row]]
-                    tied[row] = False
-                    tied[row, keep] = True
-                chosen = above | tied
-                rows, cols = np.nonzero(chosen)
-                out.append(pd.DataFrame({
+                rows, cols = top_k_rows(users, items, scores, k)
+                pending.append(pd.DataFrame({
                     user_col: users[rows].astype(np.int32),
                     item_col: items[cols].astype(np.int32),
                     "score": scores[rows, cols],
                 }))
-            if out:
-                yield pd.concat(out, ignore_index=True)
+        if pending:
+            yield best_of(pending)
 
     schema = StructType([
         StructField(user_col, IntegerType()), StructField(item_col, IntegerType()),
@@ -147,6 +163,23 @@ def _score_block_pairs(k: int, user_col: str, item_col: str):
     return score, schema
 
 
+def _blocks(factors: DataFrame, n_blocks: int, prefix: str) -> DataFrame:
+    """Factors hashed into ``n_blocks`` blocks: (block, ids, flattened features)."""
+    rows = F.collect_list(F.struct("id", "features")).alias("_rows")
+    return (
+        factors.withColumn(f"{prefix}_block", F.pmod(F.xxhash64("id"), F.lit(n_blocks)))
+        .groupBy(f"{prefix}_block").agg(rows)
+        .select(f"{prefix}_block",
+                F.transform("_rows", lambda r: r["id"]).alias(f"{prefix}_ids"),
+                F.flatten(F.transform("_rows", lambda r: r["features"])).alias(f"{prefix}_feats"))
+    )
+
+
+# Item factors up to this many rows (about 80 MB at rank 10) are broadcast to
+# the user-block tasks; the item side is bounded by the artist catalog.
+MAX_BROADCAST_ITEMS = 2_000_000
+
+
 def top_k_for_all_users(
     user_factors: DataFrame,
     item_factors: DataFrame,
@@ -154,43 +187,46 @@ def top_k_for_all_users(
     block_size: int = 2048,
     user_col: str = "user_id",
     item_col: str = "item_id",
+    max_broadcast_items: int = MAX_BROADCAST_ITEMS,
 ) -> DataFrame:
     """Every user's ``k`` best items, ``pos`` 1 to ``k``, ties to the lower item id.
 
     Users and items are hashed into blocks of about ``block_size`` (ids and
     features collected side by side, the features flattened into one array so
-    they reach NumPy as one buffer; every vector must have the same rank); each user
-    block meets each item block once (an equi-join on a replicated block id,
-    not a row-level cross join).  Every block pair is scored as one matrix in
-    a vectorised task that keeps only each user's top ``k`` of the block, so at
-    most ``k`` rows per user and item block leave the task; a final window per
-    user keeps the overall top ``k``.
+    they reach NumPy as one buffer; every vector must have the same rank).
+    Every (user block, item block) pair is scored as one matrix in a vectorised
+    task that keeps only each user's top ``k``; no row-level pairs are formed.
+
+    When the counted item factors fit ``max_broadcast_items``, the item blocks
+    are broadcast and each user block meets all of them inside its own task:
+    only the user blocks are shuffled (once, over ``u_blocks`` partitions), and
+    each task hands on at most ``k`` rows per user.  Beyond that bound the user
+    blocks are replicated once per item block into a shuffle join on the item
+    block id.  A final window per user keeps the overall top ``k``.
     """
     n_users = user_factors.count()
     n_items = item_factors.count()
-    u_blocks = max(1, math.ceil(n_users / block_size))
+    # At least one user block per core when there are enough users, so the
+    # scoring spreads over the cluster even for a small user table.
+    cores = user_factors.sparkSession.sparkContext.defaultParallelism
+    u_blocks = max(1, math.ceil(n_users / block_size), min(cores, math.ceil(n_users / 64)))
     i_blocks = max(1, math.ceil(n_items / block_size))
-    users = (
-        user_factors.withColumn("u_block", F.pmod(F.xxhash64("id"), F.lit(u_blocks)))
-        .groupBy("u_block")
-        .agg(F.collect_list(F.struct("id", "features")).alias("_rows"))
-        .select("u_block", F.transform("_rows", lambda r: r["id"]).alias("u_ids"),
-                F.flatten(F.transform("_rows", lambda r: r["features"])).alias("u_feats"))
-        .withColumn("i_block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(i_blocks - 1).cast("long"))))
+    every_item_block = F.explode(
+        F.sequence(F.lit(0).cast("long"), F.lit(i_blocks - 1).cast("long"))
     )
-    items = (
-        item_factors.withColumn("i_block", F.pmod(F.xxhash64("id"), F.lit(i_blocks)))
-        .groupBy("i_block")
-        .agg(F.collect_list(F.struct("id", "features")).alias("_rows"))
-        .select("i_block", F.transform("_rows", lambda r: r["id"]).alias("i_ids"),
-                F.flatten(F.transform("_rows", lambda r: r["features"])).alias("i_feats"))
-    )
-    pairs = users.join(items, "i_block").select("u_ids", "u_feats", "i_ids", "i_feats")
+    users = _blocks(user_factors, u_blocks, "u")
+    items = _blocks(item_factors, i_blocks, "i")
+    if n_items <= max_broadcast_items:
+        # An explicit partition count: adaptive execution would otherwise merge
+        # the (few-byte) user blocks into one task although the work is large.
+        spread = users.repartition(u_blocks, "u_block").withColumn("i_block", every_item_block)
+        pairs = spread.join(F.broadcast(items), "i_block")
+    else:
+        pairs = users.withColumn("i_block", every_item_block).join(items, "i_block")
     score, schema = _score_block_pairs(k, user_col, item_col)
-    # A fixed partition count spreads the block pairs over tasks; adaptive
-    # execution leaves an explicit count alone even though the pairs are few
-    # bytes each (the work is in the scoring, not the data).
-    candidates = pairs.repartition(max(1, u_blocks * i_blocks)).mapInPandas(score, schema)
+    candidates = pairs.select("u_block", "u_ids", "u_feats", "i_ids", "i_feats").mapInPandas(
+        score, schema
+    )
     rank = Window.partitionBy(user_col).orderBy(F.desc("score"), F.asc(item_col))
     return (
         candidates.withColumn("pos", F.row_number().over(rank).cast("long"))

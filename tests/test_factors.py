@@ -104,3 +104,14 @@ def test_unplayed_excludes_played_items(spark):
     assert len(got) == 5 and not set(best) & {r.item_id for r in got}
     expected = [x for x in _expected_top(U, I, ids, 2, 8) if x[0] not in best][:5]
     assert sorted((r.pos, r.item_id) for r in got) == [(p + 1, i) for p, (i, _) in enumerate(expected)]
+
+
+def test_top_k_for_all_users_without_broadcast_matches_brute_force(spark):
+    users, items, U, I, ids = _random_factors(spark)
+    got = Fa.top_k_for_all_users(users, items, k=5, block_size=64, max_broadcast_items=0).collect()
+    by_user = {}
+    for r in got:
+        by_user.setdefault(r.user_id, []).append((r.pos, r.item_id, r.score))
+    assert set(by_user) == set(range(40))
+    for u, recs in by_user.items():
+        assert [(i, s) for _, i, s in sorted(recs)] == _expected_top(U, I, ids, u, 5)
