@@ -28,6 +28,7 @@ from playlens.operators import stats
 from playlens.operators.aliases import resolve_artist_ids
 from playlens.sources.plays import PLAY_COLUMNS, parse_play_lines
 from playlens.sources.validation import QUARANTINE_COLUMNS
+from playlens.sources.tables import shared_dir
 from playlens.sources.text_files import number_lines, with_file_metadata
 from playlens.streaming.landing import landed_files
 
@@ -116,6 +117,7 @@ def start_text_play_ingest(
     modification time as ``landed_at``, validates the lines and appends typed
     plays and quarantined lines under ``out_dir/batch_id=N``.
     """
+    shared_dir(spark)
     reader = spark.readStream.option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
