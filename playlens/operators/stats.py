@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playlens.operators.ordering import with_sorted_positions
 
 
 def project_play_columns(plays: DataFrame, *columns: str) -> DataFrame:
@@ -65,10 +64,23 @@ def user_total_histogram(plays: DataFrame) -> DataFrame:
 
 
 def histogram_frequencies_desc(histogram: DataFrame) -> DataFrame:
-    """The histogram's frequencies, largest first, numbered from 1; totals dropped."""
-    return with_sorted_positions(histogram.select("n_users"), [F.desc("n_users")]).select(
-        "pos", "n_users"
+    """The histogram's frequencies, largest first, numbered from 1; totals dropped.
+
+    Equal frequencies take consecutive positions, so only the number of
+    entries per distinct frequency matters: those counts are aggregated, a
+    running sum over the distinct frequencies (largest first) gives each one's
+    first position, and its positions are generated as a range.  Distinct
+    frequencies sum to at most the user count, so there are at most
+    sqrt(2 * users) of them and the running sum is over a small table.
+    """
+    per_frequency = histogram.groupBy("n_users").agg(F.count(F.lit(1)).alias("_entries"))
+    before = Window.orderBy(F.desc("n_users")).rowsBetween(Window.unboundedPreceding, -1)
+    starts = per_frequency.select(
+        "n_users", "_entries",
+        F.coalesce(F.sum("_entries").over(before), F.lit(0)).cast("long").alias("_before"),
     )
+    first, last = F.col("_before") + 1, F.col("_before") + F.col("_entries")
+    return starts.select(F.explode(F.sequence(first, last)).alias("pos"), "n_users")
 
 
 def max_frequency(histogram: DataFrame) -> DataFrame:
