@@ -21,12 +21,9 @@ def fail_on_invalid(parsed: DataFrame, what: str) -> DataFrame:
     return parsed.where(F.when(F.col("reason").isNull(), F.lit(True)).otherwise(F.raise_error(problem)))
 
 
-def quarantine_rows(parsed: DataFrame, extra: Column | None = None) -> DataFrame:
+def quarantine_rows(parsed: DataFrame) -> DataFrame:
     """The rows with a reason, as (file_name, line_no, line, reason)."""
-    keep = F.col("reason").isNotNull()
-    if extra is not None:
-        keep = keep & extra
-    return parsed.where(keep).select(*QUARANTINE_COLUMNS)
+    return parsed.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
 
 
 def write_valid_and_quarantine(
