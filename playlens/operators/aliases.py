@@ -91,17 +91,35 @@ def alias_chain_closure(alias_map: DataFrame) -> DataFrame:
     ``is_cycle`` is true, ``resolved_id`` is the smallest id on the loop and
     ``hops`` is NULL (a self map is a loop of one).
 
-    Each round joins the pointer table with itself, so after ``r`` rounds a
-    node's pointer has jumped ``2^r`` steps; ``ceil(log2(n))`` rounds settle
-    every chain of ``n`` nodes.  Ids that are not keys point at themselves and
-    take no step.  The loop stops early once no chain is still moving, and the
+    Aliases whose target is not an alias are done in one hop.  The rest, with
+    their targets, form a usually small table; each round joins it with itself,
+    so after ``r`` rounds a node's pointer has jumped ``2^r`` steps and
+    ``ceil(log2(n))`` rounds settle every chain of its ``n`` nodes.  Ids that
+    are not keys point at themselves and take no step.  The loop stops early
+    once no chain is still moving, and the
     table is checkpointed (to the session's checkpoint folder) every few rounds
     so the plan stays a few joins deep.
     """
-    keys = alias_map.select(F.col("alias_id").alias("node"), F.col("canonical_id").alias("nxt"))
+    # The map feeds several branches below; materialise it once.
+    keys = alias_map.select(
+        F.col("alias_id").alias("node"), F.col("canonical_id").alias("nxt")
+    ).checkpoint()
+    key_ids = keys.select(F.col("node").alias("_key"))
+    # Aliases whose target is not an alias resolve in one hop; only aliases that
+    # point at aliases, and those targets, need the doubling below.
+    flagged = keys.join(key_ids, F.col("nxt") == F.col("_key"), "left").select(
+        "node", "nxt", F.col("_key").isNotNull().alias("_chained")
+    )
+    direct = flagged.where(~F.col("_chained")).select(
+        F.col("node").cast("int").alias("alias_id"), F.col("nxt").cast("int").alias("resolved_id"),
+        F.lit(1).alias("hops"), F.lit(False).alias("is_cycle"),
+    )
+    chained = flagged.where("_chained")
+    relevant = chained.select("node").unionByName(chained.select(F.col("nxt").alias("node"))).distinct()
+    keys = keys.join(relevant, "node", "left_semi")
     ends = (
-        alias_map.select(F.col("canonical_id").alias("node"))
-        .join(keys.select("node"), "node", "left_anti")
+        keys.select(F.col("nxt").alias("node"))
+        .join(key_ids.withColumnRenamed("_key", "node"), "node", "left_anti")
         .distinct()
     )
     # Per node: nxt is the node 2^r steps on, steps the key-steps taken on the
@@ -140,14 +158,18 @@ def alias_chain_closure(alias_map: DataFrame) -> DataFrame:
         F.col("node").alias("_k"), F.col("low").alias("_loop_low"),
         F.col("is_key").alias("_on_key"),
     )
-    resolved = state.where("is_key").join(loop_low, F.col("nxt") == F.col("_k"))
-    return resolved.select(
+    resolved = (
+        state.where("is_key").join(loop_low, F.col("nxt") == F.col("_k"))
+        .join(chained.select("node"), "node", "left_semi")
+    )
+    followed = resolved.select(
         F.col("node").cast("int").alias("alias_id"),
         F.when(F.col("_on_key"), F.col("_loop_low")).otherwise(F.col("nxt"))
         .cast("int").alias("resolved_id"),
         F.when(F.col("_on_key"), F.lit(None)).otherwise(F.col("steps")).cast("int").alias("hops"),
         F.col("_on_key").alias("is_cycle"),
     )
+    return direct.unionByName(followed)
 
 
 def alias_effect_summary(resolved: DataFrame, raw_column: str = "raw_artist_id") -> DataFrame:
