@@ -10,13 +10,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playlens.sources.tables import shared_dir
+
 # Rows of a narrow (two or three numeric columns) side that may be broadcast:
 # about 100 MB at a few dozen bytes per row.
 DEFAULT_BROADCAST_ROWS = 4_000_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``F.broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df``."""
+    """A broadcast copy of ``df`` when it has at most ``max_rows`` rows, else ``df``.
+
+    At most ``max_rows + 1`` rows are computed and checkpointed once; when that
+    is the whole table, the checkpointed copy is broadcast, so the small side
+    is not computed a second time for the join.  A larger table is returned
+    as it is and joined without broadcasting.
+    """
     if max_rows <= 0:
         return df
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+    shared_dir(df.sparkSession)
+    head = df.limit(max_rows + 1).checkpoint()
+    return F.broadcast(head) if head.count() <= max_rows else df
