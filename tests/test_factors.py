@@ -115,3 +115,22 @@ def test_top_k_for_all_users_without_broadcast_matches_brute_force(spark):
     assert set(by_user) == set(range(40))
     for u, recs in by_user.items():
         assert [(i, s) for _, i, s in sorted(recs)] == _expected_top(U, I, ids, u, 5)
+
+
+def test_top_k_agrees_with_the_built_in_recommender(spark):
+    ratings = load_ratings(spark, data_dir("sf0.001"))
+    model = Fa.fit_implicit_als(ratings, **MODEL_PARAMS)
+    factors = Fa.factor_table(model)
+    users = Fa.side_factors(factors, "user")
+    items = Fa.side_factors(factors, "item")
+    some_users = [r.id for r in users.orderBy("id").limit(5).collect()]
+    subset = spark.createDataFrame([(u,) for u in some_users], "user_id INT")
+    built_in = {r.user_id: [(x.artist_id, x.rating) for x in r.recommendations]
+                for r in model.recommendForUserSubset(subset, 5).collect()}
+    for u in some_users:
+        ours = [(r.item_id, r.score) for r in Fa.top_k_for_user(users, items, u, 5).orderBy("pos").collect()]
+        theirs = built_in[u]
+        assert len(ours) == len(theirs) == 5
+        for (a, s), (b, t) in zip(ours, theirs):
+            assert a == b or abs(s - t) < 1e-5
+            assert abs(s - t) < 1e-4 * max(1.0, abs(s))
