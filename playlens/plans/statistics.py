@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from playlens.functions.formatting import grouped_integer_or_empty
 from playlens.operators import stats
 from playlens.plans.sql import PLAYS_CTE, with_ctes
-from playlens.sources.plays import valid_plays
-from playlens.sources.tables import PLAY_LINES, read_growing_table
+from playlens.sources.plays import ingest_play_lines, valid_plays
+from playlens.sources.tables import PLAY_LINES, fresh_output_dir, read_growing_table
 
 
 def load_plays(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
@@ -169,9 +169,18 @@ def statistics_values(plays: DataFrame) -> DataFrame:
     )
 
 
-def play_statistics_job(spark: SparkSession, root: str) -> DataFrame:
-    """Whole statistics job: row count and the mean and largest histogram frequency."""
-    return statistics_values(load_plays(spark, root))
+def play_statistics_job(spark: SparkSession, root: str, out_dir: str | None = None,
+                        strict: bool = False) -> DataFrame:
+    """Whole statistics job: row count and the mean and largest histogram frequency.
+
+    Typed plays and invalid lines (with file name and line number) are written
+    in one pass under ``out_dir``; the numbers come from the stored plays.  In
+    strict mode an invalid line fails the job instead.
+    """
+    out_dir = out_dir or fresh_output_dir(spark, "play_statistics_job")
+    plays, _ = ingest_play_lines(spark, read_growing_table(spark, root, PLAY_LINES), out_dir,
+                                 strict=strict)
+    return statistics_values(plays)
 
 
 PLAY_STATISTICS_JOB_SQL = with_ctes(PLAYS_CTE) + f"""
