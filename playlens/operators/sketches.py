@@ -21,16 +21,25 @@ from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 from playlens.operators.sizing import broadcast_if_small
 
 
-def approx_distinct(df: DataFrame, column: str, name: str, lg_k: int = 16) -> DataFrame:
+def approx_distinct(
+    df: DataFrame, column: str, name: str, lg_k: int = 16, fan_in: int = 1024
+) -> DataFrame:
     """One row: the HyperLogLog estimate of distinct ``column`` values, as BIGINT.
 
     With the default ``lg_k`` of 16 the standard error is about 0.3%, so a 2%
     error lies more than five standard errors away; each task's sketch is a
     few tens of kilobytes, however many rows it reads.  Small cardinalities are
-    counted exactly.  NULLs are ignored.
+    counted exactly.  NULLs are ignored.  Sketches are merged in two levels:
+    the tasks' sketches are unioned in at most ``fan_in`` groups in parallel,
+    and only those are unioned in one final task, however many tasks read the
+    input.
     """
-    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(F.col(column), lg_k))
-    return df.agg(F.coalesce(estimate, F.lit(0)).cast("long").alias(name))
+    buckets = df.select(
+        F.col(column), F.pmod(F.spark_partition_id(), F.lit(fan_in)).alias("_bucket")
+    )
+    partial = buckets.groupBy("_bucket").agg(F.hll_sketch_agg(F.col(column), lg_k).alias("_sketch"))
+    estimate = F.hll_sketch_estimate(F.hll_union_agg("_sketch"))
+    return partial.agg(F.coalesce(estimate, F.lit(0)).cast("long").alias(name))
 
 
 def approx_quantiles(
