@@ -43,11 +43,13 @@ def approx_distinct(
 
 
 def approx_quantiles(
-    df: DataFrame, column: str, probabilities: list[float], name: str, accuracy: int = 10_000
+    df: DataFrame, column: str, probabilities: list[float], name: str, accuracy: int = 2_000
 ) -> DataFrame:
     """One row per probability ``q``: a value of ``column`` at rank within ``1/accuracy`` of ``q``.
 
-    No rows when ``df`` is empty.
+    The default rank error of 0.0005 is half of a 0.001 budget while keeping
+    each task's summary small; all task summaries are merged in one final
+    task.  No rows when ``df`` is empty.
     """
     sketch = df.agg(
         F.percentile_approx(F.col(column), F.array(*[F.lit(q) for q in probabilities]), accuracy)

@@ -27,14 +27,14 @@ def approx_distinct_artists(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_play_count_quantiles(spark: SparkSession, root: str) -> DataFrame:
-    """Play-count quantiles at 0.5, 0.9, 0.99 and 0.999, rank error at most 0.0001 n."""
+    """Play-count quantiles at 0.5, 0.9, 0.99 and 0.999, rank error at most 0.0005 n."""
     return sketches.approx_quantiles(
         load_plays(spark, root), "play_count", PLAY_COUNT_PROBABILITIES, "play_count"
     )
 
 
 def approx_user_total_quantiles(spark: SparkSession, root: str) -> DataFrame:
-    """Per-user total quantiles at 0.25 to 0.99, rank error at most 0.0001 m."""
+    """Per-user total quantiles at 0.25 to 0.99, rank error at most 0.0005 m."""
     return sketches.approx_quantiles(
         stats.plays_by_user(load_plays(spark, root)), "total_plays", USER_TOTAL_PROBABILITIES,
         "total_plays",
