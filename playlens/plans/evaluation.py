@@ -41,10 +41,14 @@ def recommendation_hit_rate(
     """One row: users evaluated and the model's and the baseline's hit rate and precision at ``k``."""
     out_dir = out_dir or fresh_output_dir(spark, "recommendation_hit_rate")
     plays = valid_plays(read_growing_table(spark, root, PLAY_LINES))
-    resolved = resolve_artist_ids(plays, load_alias_map(spark, root)).withColumn(
-        "held_out",
-        F.pmod(F.xxhash64(F.lit(seed), "user_id", "artist_id"), F.lit(100)) < F.lit(holdout_percent),
+    split = resolve_artist_ids(plays, load_alias_map(spark, root)).select(
+        "user_id", "artist_id", "play_count",
+        (F.pmod(F.xxhash64(F.lit(seed), "user_id", "artist_id"), F.lit(100))
+         < F.lit(holdout_percent)).alias("held_out"),
     )
+    # Parsed and resolved once: every branch below reads this narrow table.
+    split.write.mode("errorifexists").parquet(f"{out_dir}/split")
+    resolved = spark.read.schema(split.schema).parquet(f"{out_dir}/split")
     train = resolved.where(~F.col("held_out"))
     held_out = resolved.where(F.col("held_out")).select("user_id", "artist_id").distinct()
     users = train.select("user_id").distinct().join(
