@@ -90,9 +90,11 @@ def recommend_for_all_users(spark: SparkSession, root: str, k: int = 5,
 def recommend_unplayed_for_user(spark: SparkSession, root: str, user_id: int = EXAMPLE_USER_ID,
                                 k: int = 5) -> DataFrame:
     """The user's top ``k`` among artists they have not played (after alias resolution)."""
-    ratings = load_ratings(spark, root)
-    factors = fit_factors(spark, ratings)
-    played = ratings.where(F.col("user_id") == F.lit(user_id)).select(F.col("artist_id").alias("id"))
+    out_dir = fresh_output_dir(spark, "unplayed")
+    factors = fit_factors(spark, load_ratings(spark, root), out_dir)
+    # The training table stored by the fit holds the user's resolved plays.
+    stored = spark.read.parquet(f"{out_dir}/ratings")
+    played = stored.where(F.col("user_id") == F.lit(user_id)).select(F.col("artist_id").alias("id"))
     return _scored(factor_ops.top_k_unplayed_for_user(
         factor_ops.side_factors(factors, "user"), factor_ops.side_factors(factors, "item"),
         played, user_id, k, item_col="artist_id",
