@@ -134,3 +134,14 @@ def test_top_k_agrees_with_the_built_in_recommender(spark):
         for (a, s), (b, t) in zip(ours, theirs):
             assert a == b or abs(s - t) < 1e-5
             assert abs(s - t) < 1e-4 * max(1.0, abs(s))
+
+
+def test_unplayed_job_returns_no_played_artist(spark):
+    from playlens.plans.recommender import EXAMPLE_USER_ID, recommend_unplayed_for_user
+
+    root = data_dir("sf0.001")
+    played = {r.artist_id for r in load_ratings(spark, root).where(f"user_id = {EXAMPLE_USER_ID}").collect()}
+    got = recommend_unplayed_for_user(spark, root).collect()
+    assert len(got) == 5 and played
+    assert not {r.artist_id for r in got} & played
+    assert sorted(r.pos for r in got) == [1, 2, 3, 4, 5]
