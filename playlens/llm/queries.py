@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlens.llm import bpe, exact_dedup, mixing, near_dedup, toxicity
+from playlens.llm import bpe, exact_dedup, katz, mixing, near_dedup, toxicity
 from playlens.sources.tables import read_table
 
 
@@ -66,3 +66,8 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """How often a mix of all sources by weight takes every document."""
     return mixing.mix_sources(read_table(spark, root, "documents")).drop("copies")
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Log10 probability of every document, learnt from four fifths of them."""
+    return katz.katz_scores(read_table(spark, root, "documents"), _fold("doc_id", 5) != 1)

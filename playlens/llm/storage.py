@@ -27,3 +27,14 @@ def free_name(df: DataFrame, base: str) -> str:
     while base.lower() in taken:
         base = f"_{base}"
     return base
+
+
+def stored_in_buckets(df: DataFrame, job: str, key: str) -> DataFrame:
+    """Like :func:`stored`, bucketed by ``key``: joins on it move only the other side."""
+    spark = df.sparkSession
+    path = fresh_output_dir(spark, job)
+    name = f"stored_{path.rsplit('/', 1)[1]}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (df.write.option("path", path).option("compression", "zstd").format("parquet")
+     .bucketBy(buckets, key).saveAsTable(name))
+    return spark.table(name)
