@@ -13,7 +13,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlens.llm import bpe, exact_dedup, katz, mixing, near_dedup, toxicity
+from playlens.llm import (
+    bpe,
+    exact_dedup,
+    katz,
+    licences,
+    mixing,
+    near_dedup,
+    toxicity,
+    url_rules,
+)
 from playlens.sources.tables import read_table
 
 
@@ -71,3 +80,23 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     """Log10 probability of every document, learnt from four fifths of them."""
     return katz.katz_scores(read_table(spark, root, "documents"), _fold("doc_id", 5) != 1)
+
+
+# Which hosts and paths are known to be wanted.
+URL_RULES = (
+    url_rules.Rule("com", "/", "allow"),
+    url_rules.Rule("example.com", "/en/", "block"),
+    url_rules.Rule("www.example.com", "/en/", "allow"),
+    url_rules.Rule("net", "/es/", "block"),
+    url_rules.Rule("net", "/fr/", "block"),
+)
+
+
+def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """For every page, whether its URL is allowed or blocked, and the given rule that decides."""
+    return url_rules.judge_urls(read_table(spark, root, "pages"), URL_RULES)
+
+
+def licence_notices(spark: SparkSession, root: str) -> DataFrame:
+    """Every line of every document that names a licence in the usual words."""
+    return licences.scan_licences(read_table(spark, root, "documents"))
