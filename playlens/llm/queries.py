@@ -20,6 +20,7 @@ from playlens.llm import (
     licences,
     mixing,
     near_dedup,
+    neighbours,
     toxicity,
     url_rules,
 )
@@ -100,3 +101,8 @@ def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
 def licence_notices(spark: SparkSession, root: str) -> DataFrame:
     """Every line of every document that names a licence in the usual words."""
     return licences.scan_licences(read_table(spark, root, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    return neighbours.nearest_neighbours(read_table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0)
