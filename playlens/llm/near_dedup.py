@@ -12,9 +12,10 @@ by links form one group.
 3. Nodes that share a band are compared with the band's smallest node: as many pairs
    as band rows, however large the band.  Each node's most similar such partner is
    confirmed on full sets, which joins the bulk of every group of copies.
-4. Bands that still hold several groups are searched for every remaining pair across
-   groups; tasks compare bitmaps in blocks and pass on only similar pairs, which are
-   confirmed on full sets.
+4. Bands that still hold several groups are searched across groups; tasks compare
+   bitmaps in blocks.  First each node's most similar partner is confirmed, in rounds
+   that join groups until none joins any more; then every similar pair that is left,
+   in tasks that hold the full sets and pass on only links.
 """
 
 from __future__ import annotations
@@ -190,60 +191,104 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .where("linked").select("a", "b").distinct())
 
 
-def _across_groups(most: int):
-    """Similar pairs of different groups; each row holds the members of one block pair of a band."""
+def _nearest_across_groups(most: int):
+    """Each member's most similar member of another group, if similar enough; a row is one block pair."""
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found_a, found_b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-            for members in batch.column("members"):
-                side, node, group, sketch = members.values.flatten()
-                side, node, group = (c.to_numpy(zero_copy_only=False) for c in (side, node, group))
-                sketch = sketch.flatten().to_numpy().view(np.uint64).reshape(len(node), -1)
-                left = np.flatnonzero(side == 0)
-                right = np.flatnonzero(side == 1)
+            out = []
+            for row in batch.column("members"):
+                side, node, group, sketch = _columns(row.values)[:4]
+                sides = [np.flatnonzero(side == k) for k in (0, 1)]
+                for own, across in (sides, sides[::-1]) if len(sides[1]) else ((sides[0], sides[0]),):
+                    for i in own:
+                        others = across[group[across] != group[i]]
+                        if len(others):
+                            ones = np.bitwise_count(sketch[others] ^ sketch[i]).sum(axis=1)
+                            best = ones.argmin()
+                            if ones[best] <= most:
+                                out.append((node[i], node[others[best]], ones[best]))
+            out = np.array(out, np.int64).reshape(-1, 3)
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in out.T], ["a", "b", "ones"])
+    return search
+
+
+def _linked_across_groups(most: int, percent: int):
+    """All links between members of different groups, confirmed on full sets; a row is one block pair."""
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            out = [np.zeros((2, 0), np.int64)]
+            for band, row in zip(batch.column("band").to_pylist(), batch.column("members")):
+                side, node, group, sketch, bands, elements = _columns(row.values)
+                elements = [np.frombuffer(e, np.uint64) for e in elements]
+                left, right = np.flatnonzero(side == 0), np.flatnonzero(side == 1)
                 for k, i in enumerate(left):
                     others = right if len(right) else left[k + 1:]
                     others = others[group[others] != group[i]]
-                    ones = np.bitwise_count(sketch[others] ^ sketch[i]).sum(axis=1)
-                    hits = node[others[ones <= most]]
-                    found_a.append(np.maximum(hits, node[i]))
-                    found_b.append(np.minimum(hits, node[i]))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(found_a)), pa.array(np.concatenate(found_b))], ["a", "b"])
+                    others = others[np.bitwise_count(sketch[others] ^ sketch[i]).sum(axis=1) <= most]
+                    # A pair is looked at in the first band that it shares.
+                    others = others[bands[i][(bands[others] == bands[i]).argmax(axis=1)] == band]
+                    if not len(others):
+                        continue
+                    sizes = np.array([len(elements[j]) for j in others])
+                    all_others = np.concatenate([elements[j] for j in others])
+                    at = np.minimum(np.searchsorted(elements[i], all_others), len(elements[i]) - 1)
+                    common = np.add.reduceat(elements[i][at] == all_others, np.cumsum(sizes) - sizes, dtype=np.int64)
+                    hits = others[100 * common >= percent * (sizes + len(elements[i]) - common)]
+                    out.append(np.stack([np.full(len(hits), node[i]), node[hits]]))
+            a, b = np.concatenate(out, axis=1)
+            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
     return search
 
 
-def _pairs_across_groups(members: DataFrame, most: int) -> DataFrame:
-    """Pairs ``(a, b)`` of ``members(band, node, component, sketch)`` in one band but not one component.
+def _columns(members: pa.StructArray) -> list:
+    """Side, node, component, sketch and any further fields of a block pair's members."""
+    side, node, group, sketch, *more = members.flatten()
+    out = [c.to_numpy(zero_copy_only=False) for c in (side, node, group)]
+    out.append(sketch.flatten().to_numpy().view(np.uint64).reshape(len(side), -1))
+    if more:
+        bands, elements = more
+        out += [bands.flatten().to_numpy().reshape(len(side), -1), elements.to_pylist()]
+    return out
+
+
+def _block_pairs(members: DataFrame, *fields: str) -> DataFrame:
+    """``(band, members)``: the ``fields`` of all members of a band, or of two blocks of it.
 
     A band with more than ``BLOCK`` members is cut into blocks, and each pair of
     blocks is searched by itself.
     """
     sizes = members.groupBy("band").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    own = F.pmod(F.hash("node"), F.col("blocks"))
     return (
         members.join(sizes, "band")
-        .withColumn("own", own)
+        .withColumn("own", F.pmod(F.hash("node"), F.col("blocks")))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .groupBy("band", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
-        .agg(F.collect_list(F.struct(
-            (F.col("own") > F.col("other")).cast("int").alias("side"), "node", "component", "sketch",
-        )).alias("members"))
+        .agg(F.collect_list(F.struct((F.col("own") > F.col("other")).cast("int").alias("side"), *fields))
+             .alias("members"))
         .where(F.size("members") > 1)
-        .select("members")
-        .mapInArrow(_across_groups(most), "a BIGINT, b BIGINT")
-        .distinct()
+        .select("band", "members")
     )
 
 
-def _sets(docs: DataFrame, nodes: DataFrame, pairs: DataFrame) -> DataFrame:
-    """``(node, elements)``: the full sets of all nodes in ``pairs``."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes, "node")
-    return stored(
-        docs.select("doc_id", "text")
-        .join(wanted.select(F.col("first_doc").alias("doc_id"), "node"), "doc_id")
-        .select("node", "text").mapInArrow(_sets_of_nodes, "node BIGINT, elements BINARY"),
-        "near-duplicate-sets")
+def _sets(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """``(node, elements)``: the full sets of all nodes in ``pairs``, besides those ``known``."""
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    if known is not None:
+        wanted = wanted.join(known, "node", "left_anti")
+    wanted = wanted.join(nodes, "node").select(F.col("first_doc").alias("doc_id"), "node")
+    sets = stored(docs.select("doc_id", "text").join(wanted, "doc_id").select("node", "text")
+                  .mapInArrow(_sets_of_nodes, "node BIGINT, elements BINARY"), "near-duplicate-sets")
+    return sets if known is None else known.union(sets)
+
+
+def _joined(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """``labels(node, component)`` after the components that ``links(a, b)`` connect became one."""
+    ends = (links.join(labels.select(F.col("node").alias("a"), F.col("component").alias("x")), "a")
+            .join(labels.select(F.col("node").alias("b"), F.col("component").alias("y")), "b"))
+    whole = connected_components(ends.select(F.col("x").alias("a"), F.col("y").alias("b"))).select(
+        F.col("node").alias("component"), F.col("component").alias("whole"))
+    return stored(labels.join(whole, "component", "left")
+                  .select("node", F.coalesce("whole", "component").alias("component")), "near-duplicate-labels")
 
 
 def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
@@ -278,30 +323,39 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
         .where(F.col("partner.ones") <= most)
         .groupBy("node").agg(F.min("partner").alias("partner"))
         .select(F.col("node").alias("a"), F.col("partner.low").alias("b")), "near-duplicate-pairs")
-    groups = connected_components(_confirmed(best, _sets(docs, nodes, best), percent))
-
-    # Every remaining pair across groups.
-    grouped = (in_bands.join(groups, "node", "left")
-               .select("band", "node", F.coalesce("component", "node").alias("component")))
-    mixed = (grouped.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-             .where("low <> high").select("band"))
-    members = grouped.join(mixed, "band").join(nodes.select("node", "sketch"), "node")
-    rest = stored(_pairs_across_groups(members, most), "near-duplicate-pairs")
-    links = _confirmed(rest, _sets(docs, nodes, rest), percent)
-    for end in ("a", "b"):
-        links = (links.join(groups.withColumnRenamed("node", end), end, "left")
-                 .withColumn(end, F.coalesce("component", end)).drop("component"))
-    merged = connected_components(links).select(
-        F.col("node").alias("component"), F.col("component").alias("whole"))
-
-    labels = (
-        nodes.select("node", "first_doc").join(groups, "node", "left")
-        .withColumn("component", F.coalesce("component", "node"))
-        .join(merged, "component", "left")
-        .select("node", "first_doc", F.coalesce("whole", "component").alias("whole"))
-    )
-    names = labels.groupBy("whole").agg(F.min("first_doc").alias("component_id"))
-    named = labels.join(names, "whole").select("node", "component_id")
+    sets = _sets(docs, nodes, best)
+    labels = _joined(nodes.select("node", F.col("node").alias("component")), _confirmed(best, sets, percent))
+
+    # Then each node's most similar partner in another group, as long as that joins any.
+    joins = True
+    while joins:
+        grouped = in_bands.join(labels, "node").select("band", "node", "component")
+        mixed = (grouped.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+                 .where("low <> high").select("band"))
+        members = grouped.join(mixed, "band").join(nodes.select("node", "sketch"), "node")
+        nearest = stored(
+            _block_pairs(members, "node", "component", "sketch")
+            .mapInArrow(_nearest_across_groups(most), "a BIGINT, b BIGINT, ones BIGINT")
+            .groupBy("a").agg(F.min(F.struct("ones", "b")).alias("nearest")).select("a", "nearest.b"),
+            "near-duplicate-pairs")
+        sets = _sets(docs, nodes, nearest, sets)
+        links = stored(_confirmed(nearest, sets, percent), "near-duplicate-links")
+        joins = not links.isEmpty()
+        if joins:
+            labels = _joined(labels, links)
+
+    # Then every pair across groups that is left, among nodes with any similar partner.
+    active = (members.join(nearest.select(F.col("a").alias("node")), "node", "left_semi")
+              .join(nodes.select("node", "bands"), "node").join(sets, "node"))
+    links = stored(
+        _block_pairs(active, "node", "component", "sketch", "bands", "elements")
+        .mapInArrow(_linked_across_groups(most, percent), "a BIGINT, b BIGINT"), "near-duplicate-links")
+    if not links.isEmpty():
+        labels = _joined(labels, links)
+
+    names = (labels.join(nodes.select("node", "first_doc"), "node")
+             .groupBy("component").agg(F.min("first_doc").alias("component_id")))
+    named = labels.join(names, "component").select("node", "component_id")
     return (
         signatures.where("node IS NOT NULL").join(named, "node").select("doc_id", "n_shingles", "component_id")
         .union(signatures.where("node IS NULL").select("doc_id", "n_shingles", "doc_id"))
