@@ -20,6 +20,10 @@ from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
 from playlens.functions.vectors import dot_double
 
+# Blocks that users and items are dealt into.  The factors depend on it, so it does not
+# follow the cluster; more blocks let more tasks take part in each half-iteration.
+DEFAULT_BLOCKS = 32
+
 FACTOR_SCHEMA = "side STRING, id INT, features ARRAY<FLOAT>"
 
 
@@ -30,21 +34,15 @@ def fit_implicit_als(
     reg_param: float = 0.01,
     alpha: float = 1.0,
     seed: int = 42,
-    blocks: int | None = None,
+    blocks: int = DEFAULT_BLOCKS,
     user_col: str = "user_id",
     item_col: str = "artist_id",
     rating_col: str = "rating",
 ) -> ALSModel:
     """Fit implicit ALS with signs unconstrained and a fixed seed and block count.
 
-    The same seed and block count reproduce the same factors.  ``blocks``
-    defaults to the session's default parallelism, so every task of a
-    half-iteration gets a share of the factors however large the cluster, and
-    reruns on the same cluster agree; pass it explicitly to pin results across
-    clusters.
+    The same seed and block count give the same factors on any cluster.
     """
-    if blocks is None:
-        blocks = ratings.sparkSession.sparkContext.defaultParallelism
     als = ALS(
         rank=rank, maxIter=max_iter, regParam=reg_param, alpha=alpha, implicitPrefs=True,
         nonnegative=False, seed=seed, numUserBlocks=blocks, numItemBlocks=blocks,

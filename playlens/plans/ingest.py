@@ -25,6 +25,7 @@ from playlens.sources.tables import (
     read_growing_table,
     read_table,
 )
+from playlens.sources.validation import write_quarantine
 
 
 def ingest_play_lines(
@@ -41,9 +42,10 @@ def ingest_play_lines(
 INGEST_PLAY_LINES_SQL = with_ctes(PLAYS_CTE) + "SELECT * FROM plays"
 
 
-def quarantine_play_lines(spark: SparkSession, root: str) -> DataFrame:
+def quarantine_play_lines(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Play lines that fail validation, with file, line number, text and reason."""
-    return play_source.quarantined_plays(read_growing_table(spark, root, PLAY_LINES))
+    rows = play_source.quarantined_plays(read_growing_table(spark, root, PLAY_LINES))
+    return write_quarantine(spark, rows, out_dir or fresh_output_dir(spark, "quarantine_play_lines"))
 
 
 QUARANTINED_PLAY_LINES_SQL = with_ctes(PLAYS_CTE) + """
@@ -80,9 +82,10 @@ def ingest_alias_lines(
 INGEST_ALIAS_LINES_SQL = with_ctes(PLAYS_CTE, ALIASES_CTE) + "SELECT * FROM alias_pairs"
 
 
-def quarantine_alias_lines(spark: SparkSession, root: str) -> DataFrame:
+def quarantine_alias_lines(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Malformed alias lines (blank-key lines are dropped, not listed)."""
-    return alias_source.quarantined_aliases(read_table(spark, root, ALIAS_LINES))
+    rows = alias_source.quarantined_aliases(read_table(spark, root, ALIAS_LINES))
+    return write_quarantine(spark, rows, out_dir or fresh_output_dir(spark, "quarantine_alias_lines"))
 
 
 QUARANTINED_ALIAS_LINES_SQL = with_ctes(PLAYS_CTE, ALIASES_CTE) + """
@@ -101,9 +104,10 @@ def ingest_artist_catalog(spark: SparkSession, root: str, out_dir: str | None =
 INGEST_ARTIST_CATALOG_SQL = with_ctes(CATALOG_CTE) + "SELECT artist_id, name FROM catalog"
 
 
-def quarantine_artist_lines(spark: SparkSession, root: str) -> DataFrame:
+def quarantine_artist_lines(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Catalog lines that cannot be read as an id and a name."""
-    return catalog_source.quarantined_artists(read_table(spark, root, ARTIST_LINES))
+    rows = catalog_source.quarantined_artists(read_table(spark, root, ARTIST_LINES))
+    return write_quarantine(spark, rows, out_dir or fresh_output_dir(spark, "quarantine_artist_lines"))
 
 
 QUARANTINED_ARTIST_LINES_SQL = with_ctes(CATALOG_CTE) + """
@@ -124,9 +128,10 @@ def ingest_matrix_lines(
 INGEST_MATRIX_LINES_SQL = with_ctes(MATRIX_CTE) + "SELECT * FROM matrix_rows"
 
 
-def quarantine_matrix_lines(spark: SparkSession, root: str) -> DataFrame:
+def quarantine_matrix_lines(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Matrix lines that are empty or hold a token that is not a number."""
-    return matrix_source.quarantined_matrix_lines(read_growing_table(spark, root, MATRIX_LINES))
+    rows = matrix_source.quarantined_matrix_lines(read_growing_table(spark, root, MATRIX_LINES))
+    return write_quarantine(spark, rows, out_dir or fresh_output_dir(spark, "quarantine_matrix_lines"))
 
 
 QUARANTINED_MATRIX_LINES_SQL = with_ctes(MATRIX_CTE) + """

@@ -138,7 +138,7 @@ def recommender_job(spark: SparkSession, root: str, user_id: int = EXAMPLE_USER_
 
 
 def _stamp(label: str) -> None:
-    print(f"current date & time: {datetime.now().isoformat(sep=' ', timespec='seconds')} ({label})")
+    print(f"{datetime.now().isoformat(sep=' ', timespec='seconds')} starting: {label}")
 
 
 def run_all_reports(spark: SparkSession, root: str, user_id: int = REPORT_USER_ID,
@@ -152,8 +152,8 @@ def run_all_reports(spark: SparkSession, root: str, user_id: int = REPORT_USER_I
     """
     _stamp("matrix report")
     matrix = matrix_summary_job(spark, root).first()
-    print(f"number of rows in dataset: {matrix['n_rows_text']}")
-    print(f"total per row {matrix['total_text']}")
+    print(f"valid matrix rows: {matrix['n_rows_text']}")
+    print(f"sum of all matrix values: {matrix['total_text']}")
 
     _stamp("recommendations")
     for row in report_lines(recommender_job(spark, root, user_id, k)).orderBy("pos").collect():
@@ -166,9 +166,9 @@ def run_all_reports(spark: SparkSession, root: str, user_id: int = REPORT_USER_I
         grouped_integer_or_empty(F.col("mean_frequency")).alias("mean_frequency"),
         grouped_integer_or_empty(F.col("max_frequency")).alias("max_frequency"),
     ).first()
-    print(f"number of rows in dataset: {texts['play_rows']}")
-    print(f"mean play count per user per artist is: {texts['mean_frequency']}")
-    print(f"top user's play count, all artists: {texts['max_frequency']}")
+    print(f"valid play lines: {texts['play_rows']}")
+    print(f"mean number of users sharing one total: {texts['mean_frequency']}")
+    print(f"largest number of users sharing one total: {texts['max_frequency']}")
 
     rows = [
         ("matrix_rows", matrix["n_rows_text"]),

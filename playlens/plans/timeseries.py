@@ -18,7 +18,7 @@ FILE_DAY_PATTERN = r"(\d{4}-\d{2}-\d{2})"
 
 
 def daily_play_series(lines: DataFrame) -> DataFrame:
-    """One row per covered day (days without files are absent).
+    """One row per covered day (days without files, and files without a day, are absent).
 
     Columns: ``day``, ``n_files``, ``n_plays`` (valid lines), ``total_plays``,
     ``n_users``, ``max_landing_delay_days`` (latest landing minus the covered
@@ -27,7 +27,7 @@ def daily_play_series(lines: DataFrame) -> DataFrame:
     rolling sum runs on the per-day rows only, one per calendar day.
     """
     parsed = parse_play_lines(lines).withColumn(
-        "day", F.to_date(F.regexp_extract("file_name", FILE_DAY_PATTERN, 1))
+        "day", F.regexp_extract("file_name", FILE_DAY_PATTERN, 1).try_cast("date")
     )
     landed = F.col("landed_at") if "landed_at" in lines.columns else F.lit(None).cast("timestamp")
     valid = F.col("reason").isNull()

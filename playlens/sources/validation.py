@@ -26,6 +26,19 @@ def quarantine_rows(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
 
 
+def write_mode(spark: SparkSession, out_dir: str) -> str:
+    """How to write into ``out_dir``: it must be new, or empty as a failed run leaves it."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(out_dir)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return "append" if files.exists(path) and not len(files.listStatus(path)) else "errorifexists"
+
+
+def write_quarantine(spark: SparkSession, rows: DataFrame, out_dir: str) -> DataFrame:
+    """Write quarantine rows as a table of their own, and return it as stored."""
+    rows.write.mode(write_mode(spark, out_dir)).parquet(out_dir)
+    return spark.read.schema(rows.schema).parquet(out_dir)
+
+
 def write_valid_and_quarantine(
     spark: SparkSession,
     parsed: DataFrame,
@@ -38,8 +51,8 @@ def write_valid_and_quarantine(
     Both go to one Parquet table partitioned by ``status``; the typed table and
     the quarantine are the two partitions, read back with partition pruning.
     ``keep`` filters rows that belong to neither (for example blank alias keys).
-    Returns the two tables as read back from storage.  ``out_dir`` must not
-    exist yet; an existing folder is never cleared.
+    Returns the two tables as read back from storage.  ``out_dir`` must be
+    new or empty; an existing folder is never cleared.
     """
     rows = parsed if keep is None else parsed.where(keep)
     columns = list(dict.fromkeys(typed_columns + QUARANTINE_COLUMNS))
@@ -49,7 +62,7 @@ def write_valid_and_quarantine(
         *[line.alias("line") if c == "line" else F.col(c) for c in columns],
         status.alias("status"),
     )
-    out.write.mode("errorifexists").partitionBy("status").parquet(out_dir)
+    out.write.mode(write_mode(spark, out_dir)).partitionBy("status").parquet(out_dir)
     stored = spark.read.schema(out.schema).parquet(out_dir)
     typed = stored.where(F.col("status") == "valid").select(*typed_columns)
     quarantine = stored.where(F.col("status") == "quarantine").select(*QUARANTINE_COLUMNS)
