@@ -114,6 +114,23 @@ def walk(queries: np.ndarray, vectors: np.ndarray, graph: np.ndarray, beam: int
         found[query, node] = ahead[query, node] = value
 
 
+def both_ways(graph: np.ndarray) -> np.ndarray:
+    """The graph with as many links back to vectors that link here; free places repeat a link.
+
+    A vector far from all others is nobody's nearest, and is only reached this way.
+    """
+    n, links = graph.shape
+    order = np.random.default_rng(0).permutation(n * links)
+    targets = graph.ravel()[order]
+    by_target = np.argsort(targets, kind="stable")
+    targets, sources = targets[by_target], order[by_target] // links
+    place = np.arange(n * links) - np.searchsorted(targets, targets)
+    back = graph.copy()
+    some = place < links
+    back[targets[some], place[some]] = sources[some]
+    return np.hstack([graph, back])
+
+
 def _graph_of(row: dict) -> np.ndarray:
     blocks = sorted(row["graph"], key=lambda b: b["block"])
     return np.frombuffer(b"".join(b["links"] for b in blocks), np.int32).reshape(row["n"], -1)
@@ -166,7 +183,7 @@ def _search(k: int):
                 exact = np.frombuffer(row["vectors"]).reshape(row["n"], -1)
                 queries = np.frombuffer(b"".join(q["vector"] for q in row["queries"]))
                 queries = queries.reshape(len(row["queries"]), -1)
-                vectors, graph = exact.astype(np.float32), _graph_of(row)
+                vectors, graph = exact.astype(np.float32), both_ways(_graph_of(row))
                 out = []
                 for at in range(0, len(queries), 128):
                     met = walk(queries[at: at + 128].astype(np.float32), vectors, graph)
