@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from playlens.sources.plays import parse_play_lines
+from playlens.sources.plays import parse_play_lines, play_file_audit
 from playlens.sources.tables import PLAY_LINES, read_growing_table
 
 FILE_DAY_PATTERN = r"(\d{4}-\d{2}-\d{2})"
@@ -47,3 +47,30 @@ def daily_play_series(lines: DataFrame) -> DataFrame:
 def time_series_job(spark: SparkSession, root: str) -> DataFrame:
     """Daily play series of ``<root>/play_lines``."""
     return daily_play_series(read_growing_table(spark, root, PLAY_LINES))
+
+
+LATE_HOURS = 48
+
+
+def plays_by_landing_day(lines: DataFrame) -> DataFrame:
+    """Files, late files, lines and valid plays per UTC day on which play files landed.
+
+    A file is late when it landed ``LATE_HOURS`` or more after its day began; files
+    with an unknown day or landing time are not.  Files without a landing time share
+    one row with a null day.  Lines are summed per file first.
+    """
+    landed = F.unix_micros("landed_at") / 1_000_000
+    covered = F.regexp_extract("file_name", r"plays/(\d{4}-\d{2}-\d{2})", 1).try_cast("date")
+    late = landed - F.datediff(covered, F.lit("1970-01-01")) * 86400 >= LATE_HOURS * 3600
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(landed / 86400).cast("int"))
+    return (
+        play_file_audit(lines).groupBy(day.alias("landing_day")).agg(
+            F.count("*").alias("n_files"), F.count_if(late).alias("n_late_files"),
+            F.sum("n_lines").alias("n_lines"), F.sum("n_valid").alias("n_plays"),
+            F.sum("total_plays").alias("total_plays"))
+    )
+
+
+def play_lines_by_landing_day(spark: SparkSession, root: str) -> DataFrame:
+    """Delivery delays of ``<root>/play_lines`` per landing day."""
+    return plays_by_landing_day(read_growing_table(spark, root, PLAY_LINES))

@@ -27,3 +27,16 @@ def test_daily_series_matches_pandas(spark):
     days = pd.Series(totals.values, index=pd.to_datetime(list(got.index)))
     rolling = days.rolling("7D").sum()
     assert (abs(got.plays_7d.values - rolling.values) < 1e-6).all()
+
+
+def test_landing_days(spark):
+    from playlens.plans.timeseries import plays_by_landing_day
+
+    # Made-up files: on time, exactly 48 hours after their day began, undated, never landed.
+    rows = [("plays/2026-10-01/a", 1, "1 2 3", "2026-10-02 23:59:59"), ("plays/2026-10-01/a", 2, "bad", None),
+            ("plays/2026-10-01/b", 1, "1 2 4", "2026-10-03 00:00:00"), ("other/c", 1, "1 2 5", "2026-10-03 05:00:00"),
+            ("plays/2026-10-01/d", 1, "", None)]
+    lines = spark.createDataFrame(rows, "file_name STRING, line_no BIGINT, line STRING, at STRING")
+    got = plays_by_landing_day(lines.selectExpr("file_name", "line_no", "line", "CAST(at AS TIMESTAMP) landed_at"))
+    assert sorted((str(r[0]), *r[1:]) for r in got.collect()) == [
+        ("2026-10-02", 1, 0, 2, 1, 3.0), ("2026-10-03", 2, 1, 2, 2, 9.0), ("None", 1, 0, 1, 0, 0.0)]
