@@ -66,3 +66,12 @@ def test_writers_refuse_an_existing_folder(spark):
     with pytest.raises(PySparkException):
         ingest_play_lines(spark, line_files(spark, PLAY_FILES), folder)
     assert os.path.exists(keep)
+
+
+def test_overlapping_runs_count_each_file_once(spark):
+    store = tempfile.mkdtemp(prefix="playlens-overlap-")
+    lines = line_files(spark, PLAY_FILES)
+    runs = [inc.stage_new_play_files(spark, lines, store) for _ in range(2)]
+    for run in runs:
+        inc.commit_play_run(spark, run)
+    assert rows_of(inc.stored_plays(spark, store).toPandas()) == rows_of(valid_plays(lines).toPandas())
