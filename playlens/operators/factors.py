@@ -232,6 +232,29 @@ def top_k_for_all_users(
     )
 
 
+def similar_items(item_factors: DataFrame, k: int = 5, item_col: str = "item_id") -> DataFrame:
+    """For every item, the ``k`` others whose factors have the largest cosine.
+
+    Columns: ``item_col``, ``similar_<item_col>``, ``similarity`` and ``pos`` from 1;
+    ties go to the lower similar id.  Items whose factors are all zero have no
+    direction: they get no rows and appear in no list.
+    """
+    similar_col = f"similar_{item_col}"
+    norm = F.sqrt(dot_double(F.col("features"), F.col("features")))
+    directions = (
+        item_factors.withColumn("norm", norm).where("norm > 0")
+        .select("id", F.transform("features", lambda v: v.cast("double") / F.col("norm")).alias("features"))
+    )
+    # One more than asked for, since an item is usually the most similar to itself.
+    nearest = top_k_for_all_users(directions, directions, k + 1, user_col=item_col, item_col=similar_col)
+    rank = Window.partitionBy(item_col).orderBy("pos")
+    return (
+        nearest.where(F.col(item_col) != F.col(similar_col))
+        .withColumn("pos", F.row_number().over(rank).cast("long")).where(F.col("pos") <= k)
+        .select(item_col, similar_col, F.col("score").alias("similarity"), "pos")
+    )
+
+
 def top_k_unplayed_for_user(
     user_factors: DataFrame,
     item_factors: DataFrame,

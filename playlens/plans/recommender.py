@@ -8,6 +8,7 @@ Already-played artists are included unless a job says otherwise.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,8 +27,7 @@ from playlens.sources.tables import fresh_output_dir
 EXAMPLE_USER_ID = 1000213
 REPORT_USER_ID = 2093760
 
-# Model parameters: rank 10, 5 iterations, lambda 0.01, alpha 1.0, a fixed seed;
-# the block count follows the session (see fit_implicit_als).
+# Model parameters: rank 10, 5 iterations, lambda 0.01, alpha 1.0, a fixed seed.
 MODEL_PARAMS = dict(rank=10, max_iter=5, reg_param=0.01, alpha=1.0, seed=42)
 
 
@@ -56,6 +56,11 @@ def fit_implicit_factors(spark: SparkSession, root: str, out_dir: str | None = N
     return fit_factors(spark, load_ratings(spark, root), out_dir)
 
 
+def saved_factors(spark: SparkSession, model_dir: str) -> DataFrame:
+    """The factor table that an earlier fit saved in ``model_dir``."""
+    return spark.read.schema("side STRING, id INT, features ARRAY<FLOAT>").parquet(f"{model_dir}/factors")
+
+
 def _scored(rows: DataFrame) -> DataFrame:
     return rows.select("user_id", "artist_id", "score", "pos")
 
@@ -69,9 +74,32 @@ def recommend_from_factors(factors: DataFrame, user_id: int, k: int = 5) -> Data
 
 
 def recommend_for_user(spark: SparkSession, root: str, user_id: int = EXAMPLE_USER_ID,
-                       k: int = 5) -> DataFrame:
-    """Fit on ``root`` and return the user's top ``k`` artists, played ones included."""
-    return recommend_from_factors(fit_implicit_factors(spark, root), user_id, k)
+                       k: int = 5, model_dir: str | None = None) -> DataFrame:
+    """The user's top ``k`` artists, played ones included.
+
+    The factors saved in ``model_dir`` answer, if given; else a model is fitted on ``root``.
+    """
+    factors = saved_factors(spark, model_dir) if model_dir else fit_implicit_factors(spark, root)
+    return recommend_from_factors(factors, user_id, k)
+
+
+def recommend_from_saved_model(spark: SparkSession, model_dir: str, user_ids: Iterable[int],
+                               k: int = 5) -> DataFrame:
+    """Top ``k`` artists of each listed user from saved factors; no plays are read, nothing is fitted.
+
+    A user listed twice is answered once; users without saved factors get no rows.
+    """
+    factors = saved_factors(spark, model_dir)
+    asked = spark.createDataFrame([(u,) for u in set(user_ids)], "id INT")
+    users = factor_ops.side_factors(factors, "user").join(F.broadcast(asked), "id", "left_semi")
+    return _scored(factor_ops.top_k_for_all_users(
+        users, factor_ops.side_factors(factors, "item"), k, item_col="artist_id"))
+
+
+def similar_artists(spark: SparkSession, root: str, k: int = 5, model_dir: str | None = None) -> DataFrame:
+    """For every artist, the ``k`` artists closest in taste: the largest cosine of their factors."""
+    factors = saved_factors(spark, model_dir) if model_dir else fit_implicit_factors(spark, root)
+    return factor_ops.similar_items(factor_ops.side_factors(factors, "item"), k, "artist_id")
 
 
 def recommend_for_all_users(spark: SparkSession, root: str, k: int = 5,
@@ -88,12 +116,14 @@ def recommend_for_all_users(spark: SparkSession, root: str, k: int = 5,
 
 
 def recommend_unplayed_for_user(spark: SparkSession, root: str, user_id: int = EXAMPLE_USER_ID,
-                                k: int = 5) -> DataFrame:
+                                k: int = 5, model_dir: str | None = None) -> DataFrame:
     """The user's top ``k`` among artists they have not played (after alias resolution)."""
-    out_dir = fresh_output_dir(spark, "unplayed")
-    factors = fit_factors(spark, load_ratings(spark, root), out_dir)
+    if model_dir is None:
+        model_dir = fresh_output_dir(spark, "unplayed")
+        fit_factors(spark, load_ratings(spark, root), model_dir)
+    factors = saved_factors(spark, model_dir)
     # The training table stored by the fit holds the user's resolved plays.
-    stored = spark.read.parquet(f"{out_dir}/ratings")
+    stored = spark.read.parquet(f"{model_dir}/ratings")
     played = stored.where(F.col("user_id") == F.lit(user_id)).select(F.col("artist_id").alias("id"))
     return _scored(factor_ops.top_k_unplayed_for_user(
         factor_ops.side_factors(factors, "user"), factor_ops.side_factors(factors, "item"),
@@ -115,9 +145,9 @@ def attach_names(recs: DataFrame, catalog_lines: DataFrame) -> DataFrame:
 
 
 def named_recommendations(spark: SparkSession, root: str, user_id: int = EXAMPLE_USER_ID,
-                          k: int = 5) -> DataFrame:
+                          k: int = 5, model_dir: str | None = None) -> DataFrame:
     """The user's top ``k`` with artist names from the catalog."""
-    return attach_names(recommend_for_user(spark, root, user_id, k), load_catalog_lines(spark, root))
+    return attach_names(recommend_for_user(spark, root, user_id, k, model_dir), load_catalog_lines(spark, root))
 
 
 def report_lines(recs: DataFrame) -> DataFrame:
@@ -126,9 +156,9 @@ def report_lines(recs: DataFrame) -> DataFrame:
 
 
 def recommendation_report(spark: SparkSession, root: str, user_id: int = EXAMPLE_USER_ID,
-                          k: int = 5) -> DataFrame:
+                          k: int = 5, model_dir: str | None = None) -> DataFrame:
     """The recommendation lines as the entry-point report prints them."""
-    return report_lines(recommend_for_user(spark, root, user_id, k))
+    return report_lines(recommend_for_user(spark, root, user_id, k, model_dir))
 
 
 def recommender_job(spark: SparkSession, root: str, user_id: int = EXAMPLE_USER_ID,

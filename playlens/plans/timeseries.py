@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from playlens.plans.aliases import load_resolved_plays
+from playlens.plans.sql import ALIASES_CTE, PLAYS_CTE, with_ctes
 from playlens.sources.plays import parse_play_lines, play_file_audit
 from playlens.sources.tables import PLAY_LINES, read_growing_table
 
@@ -49,6 +51,36 @@ def time_series_job(spark: SparkSession, root: str) -> DataFrame:
     return daily_play_series(read_growing_table(spark, root, PLAY_LINES))
 
 
+def artist_plays_by_week(plays: DataFrame) -> DataFrame:
+    """Plays, listeners and summed counts per artist and week, from Monday to Sunday.
+
+    A play belongs to the week of the day that its file's name states after
+    ``plays/``; plays of files without a valid day are left out.  Each user's plays
+    of an artist are combined first, so listeners are counted without a distinct.
+    """
+    day = F.regexp_extract("file_name", r"plays/(\d{4}-\d{2}-\d{2})", 1).try_cast("date")
+    return (
+        plays.withColumn("week_start", F.date_trunc("week", day).cast("date"))
+        .where("week_start IS NOT NULL")
+        .groupBy("week_start", "artist_id", "user_id")
+        .agg(F.count("*").alias("n"), F.sum("play_count").alias("total"))
+        .groupBy("week_start", "artist_id")
+        .agg(F.sum("n").alias("n_rows"), F.count("*").alias("n_users"), F.sum("total").alias("total_plays"))
+    )
+
+
+def weekly_artist_plays(spark: SparkSession, root: str) -> DataFrame:
+    """Popularity of every canonical artist week by week."""
+    return artist_plays_by_week(load_resolved_plays(spark, root))
+
+
+WEEKLY_ARTIST_PLAYS_SQL = with_ctes(PLAYS_CTE, ALIASES_CTE) + r"""
+SELECT CAST(date_trunc('week', day) AS DATE) AS week_start, artist_id, count(*) AS n_rows,
+       count(DISTINCT user_id) AS n_users, sum(play_count) AS total_plays
+FROM (SELECT *, try_cast(regexp_extract(file_name, 'plays/(\d{4}-\d{2}-\d{2})', 1) AS DATE) AS day FROM resolved)
+WHERE day IS NOT NULL GROUP BY ALL"""
+
+
 LATE_HOURS = 48
 
 

@@ -40,3 +40,20 @@ def test_landing_days(spark):
     got = plays_by_landing_day(lines.selectExpr("file_name", "line_no", "line", "CAST(at AS TIMESTAMP) landed_at"))
     assert sorted((str(r[0]), *r[1:]) for r in got.collect()) == [
         ("2026-10-02", 1, 0, 2, 1, 3.0), ("2026-10-03", 2, 1, 2, 2, 9.0), ("None", 1, 0, 1, 0, 0.0)]
+
+
+def test_weekly_artist_plays(spark):
+    from playlens.plans.timeseries import WEEKLY_ARTIST_PLAYS_SQL, artist_plays_by_week, weekly_artist_plays
+    from tests.conftest import assert_frames_match, duck_query
+
+    # Made-up plays: Sunday, Monday, the Sunday after, a day that does not exist.
+    rows = [("plays/2026-10-04/a", 1, 7, 2.0), ("plays/2026-10-05/a", 1, 7, 3.0), ("plays/2026-10-11/b", 1, 7, -1.0),
+            ("plays/2026-10-11/b", 2, 7, 0.0), ("plays/2026-13-41/c", 1, 7, 9.0)]
+    plays = spark.createDataFrame(rows, "file_name STRING, user_id INT, artist_id INT, play_count DOUBLE")
+    assert sorted((str(r[0]), *r[1:]) for r in artist_plays_by_week(plays).collect()) == [
+        ("2026-09-28", 7, 1, 1, 2.0), ("2026-10-05", 7, 3, 2, 2.0)]
+    for folder in ("sf0.001", "odd"):
+        root = data_dir(folder)
+        expected = duck_query(root, WEEKLY_ARTIST_PLAYS_SQL)
+        expected["week_start"] = expected["week_start"].dt.date
+        assert_frames_match(weekly_artist_plays(spark, root).toPandas(), expected)
