@@ -23,7 +23,10 @@ from pyspark.sql import functions as F
 from playlens.llm.storage import stored
 
 SHARD = 16384
-BLOCK = 2048
+# Vectors whose links one task improves, and queries that walk a graph together: each
+# such task is sent its whole shard, so smaller ones would mean more data on the move.
+BLOCK = 8192
+QUERIES = 512
 LINKS = 24
 ROUNDS = 5
 # Nearest vectors that a walk keeps going from, and how many of them it leaves at once.
@@ -226,10 +229,11 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20) -> Dat
         .applyInArrow(_pack, "shard INT, vectors BINARY, ids ARRAY<ARRAY<BIGINT>>, n BIGINT"), "neighbour-shards")
     graph = neighbour_graph(shards)
 
+    groups = -(-rows.where("is_query").count() // QUERIES) or 1
     asked = (
         rows.where("is_query").mapInArrow(_usable(1 << 62), usable).where(F.length("vector") == size)
         .select(F.explode("ids").alias("query_id"), "vector")
-        .withColumn("of", F.pmod(F.xxhash64("query_id"), F.lit(max(1, n // BLOCK))))
+        .withColumn("of", F.pmod(F.xxhash64("query_id"), F.lit(groups)))
         .groupBy("of").agg(F.collect_list(F.struct("query_id", "vector")).alias("queries"))
     )
     every = F.explode(F.sequence(F.lit(0), F.lit((-(-n // SHARD) or 1) - 1)))
