@@ -267,3 +267,37 @@ def top_k_unplayed_for_user(
     """As :func:`top_k_for_user`, leaving out the ids in ``played_items`` (column ``id``)."""
     unplayed = item_factors.join(played_items.select("id").distinct(), "id", "left_anti")
     return top_k_for_user(user_factors, unplayed, user_id, k, user_col, item_col)
+
+
+def fold_in_users(ratings: DataFrame, items: DataFrame, rank: int, reg_param: float, alpha: float) -> DataFrame:
+    """``(id, features)`` for every user of ``ratings(user_id, artist_id, rating)``, with ``items`` fixed.
+
+    Solves the user half of one implicit ALS iteration: each user's normal equations
+    are plain sums, combined before the shuffle, so a user with very many rows is no
+    bottleneck.  Rows of items without factors are left out, and so are users who have
+    no others; a user without a positive rating gets zeros.
+    """
+    upper = [(i, j) for i in range(rank) for j in range(i, rank)]
+    y = [F.col("features")[i].cast("double") for i in range(rank)]
+    every = items.agg(*[F.coalesce(F.sum(y[i] * y[j]), F.lit(0.0)) for i, j in upper]).first()
+    weight, liked = F.lit(alpha) * F.abs("rating"), F.col("rating") > 0
+    sums = (
+        ratings.join(items.withColumnRenamed("id", "artist_id"), "artist_id").groupBy("user_id").agg(
+            F.array(*[F.sum(weight * y[i] * y[j]) for i, j in upper]).alias("products"),
+            F.array(*[F.sum(F.when(liked, (1 + weight) * v).otherwise(0.0)) for v in y]).alias("target"),
+            F.count_if(liked).alias("n_liked"))
+    )
+    rows, columns = np.array(upper).T
+    shared = np.array(every, float)
+
+    def solve(batches):
+        for batch in batches:
+            matrix = np.zeros((len(batch), rank, rank))
+            matrix[:, rows, columns] = matrix[:, columns, rows] = shared + np.stack(batch["products"])
+            # Nothing liked means a target of zero: any regular matrix gives zeros.
+            liked = batch["n_liked"].to_numpy()
+            matrix += np.where(liked > 0, reg_param * liked, 1.0)[:, None, None] * np.eye(rank)
+            solved = np.linalg.solve(matrix, np.stack(batch["target"])[:, :, None])[:, :, 0]
+            yield pd.DataFrame({"id": batch["user_id"], "features": list(solved.astype(np.float32))})
+
+    return sums.mapInPandas(solve, "id INT, features ARRAY<FLOAT>")

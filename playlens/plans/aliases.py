@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from playlens.operators import aliases as alias_ops
 from playlens.operators import catalog as catalog_ops
@@ -10,7 +11,7 @@ from playlens.operators import stats
 from playlens.plans.sql import ALIASES_CTE, CATALOG_CTE, PLAYS_CTE, with_ctes
 from playlens.plans.statistics import load_plays
 from playlens.sources.aliases import valid_alias_pairs
-from playlens.sources.catalog import valid_artist_lines
+from playlens.sources.catalog import current_names, valid_artist_lines
 from playlens.sources.tables import (
     ALIAS_LINES,
     ARTIST_LINES,
@@ -151,3 +152,11 @@ SELECT v.artist_id, count(*) AS n_lines, count(DISTINCT v.name) AS n_names,
        any_value(c.name) AS final_name
 FROM artist_valid v JOIN catalog c USING (artist_id)
 GROUP BY v.artist_id HAVING count(DISTINCT v.name) >= 2"""
+
+
+def suggest_artist_aliases(spark: SparkSession, root: str) -> DataFrame:
+    """Proposals for the alias file: artists without an alias that look like misspellings."""
+    names = current_names(load_catalog_lines(spark, root)).join(
+        load_alias_map(spark, root).select(F.col("alias_id").alias("artist_id")), "artist_id", "left_anti")
+    totals = load_resolved_plays(spark, root).groupBy("artist_id").agg(F.sum("play_count").alias("total_plays"))
+    return catalog_ops.suggested_aliases(names, totals)

@@ -20,7 +20,8 @@ from playlens.plans.aliases import load_catalog_lines, load_ratings
 from playlens.plans.matrix import matrix_summary_job
 from playlens.plans.statistics import play_statistics_job
 from playlens.sources.catalog import current_names
-from playlens.sources.tables import fresh_output_dir
+from playlens.sources.tables import ALIAS_LINES, MATRIX_LINES, PLAY_LINES, fresh_output_dir, read_table
+from playlens.sources.text_files import scan_text_files
 
 # The example user of the sample tables, and the user the entry-point report
 # asks for by default (absent from the sample tables, so its list is empty).
@@ -208,3 +209,51 @@ def run_all_reports(spark: SparkSession, root: str, user_id: int = REPORT_USER_I
         ("max_frequency", texts["max_frequency"]),
     ]
     return spark.createDataFrame(rows, "label STRING, value_text STRING")
+
+
+def reports_from_text_files(spark: SparkSession, plays: str, aliases: str, matrix: str,
+                            user_id: int = REPORT_USER_ID, k: int = 5) -> DataFrame:
+    """:func:`run_all_reports` on three folders of plain text files, subfolders included.
+
+    Of repeated aliases, the last line by relative path and position wins.
+    """
+    return run_all_reports(spark, {
+        PLAY_LINES: scan_text_files(spark, plays, with_landing_time=True),
+        ALIAS_LINES: scan_text_files(spark, aliases),
+        MATRIX_LINES: scan_text_files(spark, matrix),
+    }, user_id, k)
+
+
+def add_new_users(spark: SparkSession, ratings: DataFrame, model_dir: str) -> DataFrame:
+    """Give users of ``ratings`` without saved factors their own, and add them to the saved model.
+
+    The artist factors stay as they are, so no model is fitted.  Users who rated no
+    artist of the model get none.  Returns the added rows of the factor table; a
+    repeated run finds nobody new.
+    """
+    factors = saved_factors(spark, model_dir)
+    known = factor_ops.side_factors(factors, "user").select(F.col("id").alias("user_id"))
+    vectors = factor_ops.fold_in_users(
+        ratings.join(known, "user_id", "left_anti"), factor_ops.side_factors(factors, "item"),
+        MODEL_PARAMS["rank"], MODEL_PARAMS["reg_param"], MODEL_PARAMS["alpha"])
+    added = fresh_output_dir(spark, "new-users")
+    vectors.select(F.lit("user").alias("side"), "id", "features").write.parquet(added)
+    new = spark.read.schema(factors.schema).parquet(added)
+    new.write.mode("append").parquet(f"{model_dir}/factors")
+    return new
+
+
+def fold_in_new_users(spark: SparkSession, root: str, model_dir: str | None = None) -> DataFrame:
+    """Artist factors from all but the newest day of play files, and that day's new users folded in.
+
+    A file's day is the date after ``plays/`` in its name; files without one belong to
+    the older plays.  The model is saved in ``model_dir``, new users included.
+    """
+    model_dir = model_dir or fresh_output_dir(spark, "folded-model")
+    day = F.regexp_extract("file_name", r"plays/(\d{4}-\d{2}-\d{2})", 1).try_cast("date")
+    newest = read_table(spark, root, PLAY_LINES).agg(F.max(day)).first()[0]
+    is_newest = F.coalesce(day == F.lit(newest), F.lit(False))
+    ratings = load_ratings(spark, root)
+    factors = fit_factors(spark, ratings.where(~is_newest), model_dir)
+    items = factors.where("side = 'item'")
+    return items.union(add_new_users(spark, ratings.where(is_newest), model_dir))

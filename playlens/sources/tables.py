@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,9 +17,9 @@ MATRIX_LINES = "matrix_lines"
 
 
 def read_table(
-    spark: SparkSession, root: str, name: str, min_partitions: int | None = None
+    spark: SparkSession, root: str | Mapping[str, DataFrame], name: str, min_partitions: int | None = None
 ) -> DataFrame:
-    """Read ``<root>/<name>.parquet``.
+    """Read ``<root>/<name>.parquet``, or take ``name`` from a mapping of tables given as ``root``.
 
     With ``min_partitions``, a scan that splits into fewer partitions is hashed
     on its row key (``file_name``, ``line_no``) over that many, so the per-line
@@ -26,7 +27,7 @@ def read_table(
     sort to stay deterministic on retry.  A large input already has more splits
     and is left alone.
     """
-    df = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    df = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet") if isinstance(root, str) else root[name]
     if min_partitions and df.rdd.getNumPartitions() < min_partitions:
         keys = [c for c in ("file_name", "line_no") if c in df.columns]
         df = df.repartition(min_partitions, *keys) if keys else df.repartition(min_partitions)
