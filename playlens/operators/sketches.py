@@ -6,19 +6,14 @@
 * Quantiles use Spark's Greenwald-Khanna sketch (``percentile_approx``): the
   returned value is a data value whose rank is within ``1 / accuracy`` of the
   requested one.
-* Heavy hitters use mergeable Misra-Gries summaries: each task keeps at most
-  ``counters`` keys while it streams its Arrow batches, the summaries are merged
-  by a small aggregation, and only the resulting candidates are totalled exactly.
+* Heavy hitters are exact: hash buckets of keys are summed first, and only keys in
+  heavy buckets are totalled one by one.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
-
-from playlens.operators.sizing import broadcast_if_small
 
 
 def approx_distinct(
@@ -61,80 +56,29 @@ def approx_quantiles(
     ).select(F.col("_p.q").alias("q"), F.col("_p.v").cast("double").alias(name))
 
 
-def _misra_gries(key: str, weight: str, counters: int, key_type):
-    """A per-task Misra-Gries summary over |weight|, merged Arrow batch by Arrow batch.
-
-    Besides at most ``counters`` (key, estimate) rows, each task emits one row
-    with a NULL key carrying the task's sum of ``weight`` and of |weight|, so
-    the grand totals come out of the same pass.
-    """
-
-    key_dtype = "Int32" if isinstance(key_type, IntegerType) else "Int64"
-
-    def summarise(batches):
-        summary = pd.Series(dtype="float64")
-        total, absolute = 0.0, 0.0
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            total += float(pdf[weight].sum())
-            magnitude = pdf[weight].abs()
-            absolute += float(magnitude.sum())
-            summary = summary.add(magnitude.groupby(pdf[key]).sum(), fill_value=0.0)
-            if len(summary) > counters:
-                cut = summary.nlargest(counters + 1).iloc[-1]
-                summary = summary[summary > cut] - cut
-        rows = pd.DataFrame({key: summary.index.to_numpy(), "_estimate": summary.to_numpy(),
-                             "_total": 0.0, "_absolute": 0.0})
-        totals = pd.DataFrame({key: [None], "_estimate": [0.0], "_total": [total],
-                               "_absolute": [absolute]})
-        yield pd.concat([rows, totals], ignore_index=True).astype({key: key_dtype})
-
-    schema = StructType([
-        StructField(key, key_type), StructField("_estimate", DoubleType()),
-        StructField("_total", DoubleType()), StructField("_absolute", DoubleType()),
-    ])
-    return summarise, schema
-
-
 def heavy_hitters(
     df: DataFrame,
     key: str,
     weight: str,
     fraction: float,
-    counters: int = 1000,
+    buckets: int = 65_536,
     total_name: str = "total_estimate",
 ) -> DataFrame:
     """Keys whose summed ``weight`` is at least ``fraction`` of the grand total.
 
-    Pass one builds a Misra-Gries summary of at most ``counters`` keys in every
-    task (memory bounded by ``counters`` and one Arrow batch) and merges them
-    with a small aggregation; a summary underestimates a key's summed |weight|
-    by at most ``W / (counters + 1)``, ``W`` being the summed |weight|.  So
-    every key whose total reaches ``fraction * S`` keeps a merged estimate of
-    at least ``fraction * S - W / (counters + 1)``: those are the candidates,
-    checkpointed as a small table.  Pass two totals only candidate rows (a
-    broadcast semi-join) before aggregating, so reported totals are exact and
-    no key below the threshold is reported.
+    Keys are hashed into a fixed number of buckets, and each bucket's |weight| is
+    summed.  A key is never heavier than its bucket, so only the keys of heavy
+    buckets are then totalled one by one: no heavy key is missed, and the totals
+    are exact.  Rows with a null key count towards the grand total only.
     """
-    data = df.select(F.col(key), F.col(weight).cast("double").alias(weight))
-    summarise, schema = _misra_gries(key, weight, counters, data.schema[key].dataType)
-    merged = (
-        data.mapInPandas(summarise, schema)
-        .groupBy(key)
-        .agg(F.sum("_estimate").alias("_estimate"), F.sum("_total").alias("_total"),
-             F.sum("_absolute").alias("_absolute"))
-        .checkpoint()
-    )
-    grand = merged.where(F.col(key).isNull()).first()
-    s_total = grand["_total"] if grand else 0.0
-    w_total = grand["_absolute"] if grand else 0.0
-    threshold = fraction * s_total
-    candidates = merged.where(
-        F.col(key).isNotNull() & (F.col("_estimate") >= F.lit(threshold - w_total / (counters + 1)))
-    ).select(key)
-    exact = (
-        data.join(broadcast_if_small(candidates, 100_000), key, "left_semi")
+    data = df.select(key, F.col(weight).cast("double").alias(weight),
+                     F.pmod(F.hash(key), F.lit(buckets)).alias("_bucket"))
+    sums = data.groupBy("_bucket").agg(
+        F.sum(weight).alias("_total"), F.sum(F.abs(weight)).alias("_most")).checkpoint()
+    threshold = F.lit(fraction * (sums.agg(F.sum("_total")).first()[0] or 0.0))
+    heavy = sums.where(F.col("_most") >= threshold).select("_bucket")  # at most ``buckets`` rows
+    return (
+        data.where(F.col(key).isNotNull()).join(F.broadcast(heavy), "_bucket", "left_semi")
         .groupBy(key).agg(F.sum(weight).alias(total_name))
+        .where(F.col(total_name) >= threshold)
     )
-    return exact.where(F.col(total_name) >= F.lit(threshold))

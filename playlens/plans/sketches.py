@@ -42,6 +42,6 @@ def approx_user_total_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_heavy_users(spark: SparkSession, root: str, fraction: float = 0.01) -> DataFrame:
-    """Users holding at least ``fraction`` of all plays, found with Misra-Gries summaries."""
+    """Users holding at least ``fraction`` of all plays, with exact totals."""
     shared_dir(spark)
     return sketches.heavy_hitters(load_plays(spark, root), "user_id", "play_count", fraction)

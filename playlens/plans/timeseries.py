@@ -25,20 +25,27 @@ def daily_play_series(lines: DataFrame) -> DataFrame:
     Columns: ``day``, ``n_files``, ``n_plays`` (valid lines), ``total_plays``,
     ``n_users``, ``max_landing_delay_days`` (latest landing minus the covered
     day, in days) and ``plays_7d`` (``total_plays`` over the day and the six
-    before it).  The per-day aggregates are partial hash aggregates; the
-    rolling sum runs on the per-day rows only, one per calendar day.
+    before it).  Lines are summed per file and user first, so the distinct counts
+    see few rows; the rolling sum runs on one row per calendar day.
     """
     parsed = parse_play_lines(lines).withColumn(
         "day", F.regexp_extract("file_name", FILE_DAY_PATTERN, 1).try_cast("date")
     )
     landed = F.col("landed_at") if "landed_at" in lines.columns else F.lit(None).cast("timestamp")
     valid = F.col("reason").isNull()
-    daily = parsed.where(F.col("day").isNotNull()).groupBy("day").agg(
+    per_user = parsed.where(F.col("day").isNotNull()).groupBy(
+        "day", "file_name", F.when(valid, F.col("user_id")).alias("user_id")
+    ).agg(
+        F.count_if(valid).alias("n_plays"),
+        F.sum(F.when(valid, F.col("play_count"))).alias("total_plays"),
+        F.max(F.unix_timestamp(landed)).alias("landed"),
+    )
+    daily = per_user.groupBy("day").agg(
         F.count_distinct("file_name").alias("n_files"),
-        F.count(F.when(valid, F.lit(1))).alias("n_plays"),
-        F.coalesce(F.sum(F.when(valid, F.col("play_count"))), F.lit(0.0)).alias("total_plays"),
-        F.count_distinct(F.when(valid, F.col("user_id"))).alias("n_users"),
-        F.max((F.unix_timestamp(landed) - F.unix_timestamp(F.col("day").cast("timestamp")))
+        F.sum("n_plays").alias("n_plays"),
+        F.coalesce(F.sum("total_plays"), F.lit(0.0)).alias("total_plays"),
+        F.count_distinct("user_id").alias("n_users"),
+        F.max((F.col("landed") - F.unix_timestamp(F.col("day").cast("timestamp")))
               / 86400.0).alias("max_landing_delay_days"),
     )
     day_number = F.datediff(F.col("day"), F.lit("1970-01-01"))

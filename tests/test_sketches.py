@@ -61,9 +61,9 @@ def test_heavy_users_found_with_exact_totals(spark, folder):
     assert all(totals[u] >= 0.005 * s and abs(t - totals[u]) <= 0.001 * s for u, t in got.items())
 
 
-def test_misra_gries_with_few_counters_keeps_the_heavy_key(spark):
+def test_few_buckets_keep_the_heavy_key(spark):
     # Made-up weights: key 1 holds half of the mass, spread among many light keys.
     rows = [(1, 1.0)] * 500 + [(k, 1.0) for k in range(2, 502)]
     df = spark.createDataFrame(rows, "user_id INT, play_count DOUBLE").repartition(4)
-    got = K.heavy_hitters(df, "user_id", "play_count", 0.1, counters=5).collect()
+    got = K.heavy_hitters(df, "user_id", "play_count", 0.1, buckets=5).collect()
     assert [(r.user_id, r.total_estimate) for r in got] == [(1, 500.0)]
