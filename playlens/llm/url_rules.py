@@ -9,6 +9,7 @@ rules, and the most confident rule whose tokens it has all decides.
 
 from __future__ import annotations
 
+import math
 import string
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -22,7 +23,7 @@ from playlens.operators.sizing import broadcast_if_small
 
 LEAST_SUPPORT = 0.01
 LEAST_CONFIDENCE = 0.9
-_VERDICT = "verdict="
+LEAST_EXAMPLES = 5
 
 
 class Rule(NamedTuple):
@@ -63,21 +64,50 @@ def deciding_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
     return F.array_max(F.array(*fits))
 
 
+def _frequent(examples: DataFrame, support: float) -> DataFrame:
+    """``(tokens, verdict, own, support)``: combinations in enough of one verdict's ``own`` examples."""
+    sizes = {r["verdict"]: r["count"] for r in examples.groupBy("verdict").count().collect()}
+    # Fewer examples than this prove nothing, however rare their verdict is.
+    least = min(LEAST_EXAMPLES, math.ceil(support * sum(sizes.values())))
+    found = examples.sparkSession.createDataFrame([], "tokens ARRAY<STRING>, verdict STRING, own BIGINT, support DOUBLE")
+    for verdict, size in sorted(sizes.items()):
+        needed = max(least, math.ceil(support * size))
+        model = FPGrowth(itemsCol="tokens", minSupport=(needed - 0.5) / size).fit(
+            examples.where(F.col("verdict") == verdict))
+        found = found.union(model.freqItemsets.select(
+            F.array_sort("items"), F.lit(verdict), "freq", F.col("freq") / size))
+    return stored(found, "url-combinations")
+
+
+def _counted(combinations: DataFrame, examples: DataFrame) -> DataFrame:
+    """``(tokens, total)``: how many of all examples have each combination."""
+    kinds = stored(examples.groupBy(F.array_sort("tokens").alias("has")).count(), "url-kinds")
+    token_counts = kinds.select(F.explode("has").alias("token"), "count").groupBy("token").agg(
+        F.sum("count").alias("uses"))
+    # Looked up by its rarest token alone, a combination meets the fewest examples.
+    index = (combinations.select("tokens").distinct().select("tokens", F.explode("tokens").alias("token"))
+             .join(token_counts, "token").groupBy("tokens").agg(F.min(F.struct("uses", "token")).alias("rarest"))
+             .select("tokens", F.col("rarest.token").alias("token")))
+    return (kinds.select("has", "count", F.explode("has").alias("token"))
+            .join(broadcast_if_small(index, 100_000), "token")
+            .where(F.size(F.array_except("tokens", "has")) == 0)
+            .groupBy("tokens").agg(F.sum("count").alias("total")))
+
+
 def mine_rules(
     examples: DataFrame, support: float = LEAST_SUPPORT, confidence: float = LEAST_CONFIDENCE
 ) -> DataFrame:
     """``(tokens, verdict, confidence, support)`` from ``examples(tokens, verdict)``.
 
-    Mined are combinations in at least the share ``support`` of all examples that go
-    with one verdict in at least the share ``confidence`` of theirs.  A combination
-    is left out if a part of it is as confident a rule for the same verdict.
+    Mined are combinations in at least the share ``support`` of one verdict's examples,
+    so a rare verdict has rules too, if at least the share ``confidence`` of all examples
+    with the combination have that verdict.  A combination is left out if a part of it
+    is as confident a rule for the same verdict.
     """
-    items = examples.select(F.array_append("tokens", F.concat(F.lit(_VERDICT), "verdict")).alias("items"))
-    model = FPGrowth(minSupport=support, minConfidence=confidence).fit(items)
-    rules = (model.associationRules.where(F.col("consequent")[0].startswith(_VERDICT))
-             .select(F.array_sort("antecedent").alias("tokens"),
-                     F.substring(F.col("consequent")[0], len(_VERDICT) + 1, 1000).alias("verdict"),
-                     "confidence", "support"))
+    frequent = _frequent(examples, support)
+    rules = (frequent.join(_counted(frequent, examples), "tokens")
+             .select("tokens", "verdict", (F.col("own") / F.col("total")).alias("confidence"), "support")
+             .where(F.col("confidence") >= confidence))
     rules = stored(rules, "url-rules")
     # A rule is known by each combination with one token less; a chain of such steps leads to any part.
     parts = rules.select("verdict", F.col("confidence").alias("of_part"), F.col("tokens").alias("part"))
@@ -95,7 +125,8 @@ def judge_urls(
     """``(page_id, host, path, rule, verdict)`` for every row of ``pages(page_id, url)``.
 
     ``rule`` is the given rule that decides, else null; then the mined rules decide,
-    the most confident first, then the most frequent, then the verdict that comes
+    the most confident first, then the most frequent among
+    their verdict's examples, then the verdict that comes
     last in the alphabet; and ``default``, if none fits.  Null URLs and URLs without
     ``://`` have an empty host and path and get the default.  Repeated rows get equal
     results.  An empty table gives an empty result.

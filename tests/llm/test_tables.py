@@ -45,6 +45,15 @@ def test_url_verdicts(spark):
         5: ("new.org", "/ads/2", None, "block")}  # "ads" was always blocked
 
 
+def test_rare_verdicts_have_mined_rules(spark):
+    rows = [(i, f"http://s{i % 40}.com/page/{i % 9}") for i in range(3000)]
+    rows += [(5000 + i, f"http://bad.org/ads/{i}") for i in range(12)] + [(9000, "http://new.net/ads/x")]
+    pages = spark.createDataFrame(rows, "page_id BIGINT, url STRING")
+    rules = [Rule("com", "/", "allow"), Rule("bad.org", "/", "block")]
+    got = judge_urls(pages, rules).where("page_id = 9000").first()
+    assert (got.rule, got.verdict) == (None, "block")  # blocked are 0.4 % of the examples, all with "ads"
+
+
 def test_neighbours_reach_high_recall_and_find_copies(spark):
     chance = np.random.default_rng(4)
     x = chance.normal(size=(900, 16))
