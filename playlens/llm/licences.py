@@ -1,20 +1,23 @@
-"""Find licence notices: lines of documents that nearly equal a template's text.
+"""Find licences in documents: notices, standard headers and whole licence texts.
 
-Similarity is the Dice coefficient of the sets of word pairs (twice the common pairs
-over both sets' sizes).  A line can only reach the threshold if its number of pairs lies
-within bounds that follow from the template's, so the templates are listed under every
-number of pairs that could match, and a line meets only those under its own.  Built-in
-functions do all the work.
+A passage is compared with a template by the Dice coefficient of their sets of word pairs
+(twice the common pairs over both sets' sizes).  Passages run across line ends, and may
+begin and end within lines.  To reach the threshold, a passage must have a certain number
+of the template's pairs and must not be too long, so a document meets only the templates
+of which it has enough pairs.  Built-in functions do all the work.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable
+from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 THRESHOLD = 0.8
+# Templates of fewer word pairs are notices; more are headers and texts, which may hold notices.
+NOTICE_PAIRS = 20
 
 # Notices by which works name their licence, by SPDX identifier.
 NOTICES = {
@@ -25,6 +28,7 @@ NOTICES = {
     "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0.",
     "GPL-2.0": "This work is licensed under the GNU General Public License, version 2.",
     "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
+    "LGPL-2.1": "This work is licensed under the GNU Lesser General Public License, version 2.1.",
     "LGPL-3.0": "This work is licensed under the GNU Lesser General Public License, version 3.",
     "MIT": "Released under the MIT License.",
     "MPL-2.0": "Licensed under the Mozilla Public License, version 2.0.",
@@ -36,44 +40,86 @@ def normalised_words(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
 
 
+def known_templates() -> list[tuple[str, str]]:
+    """SPDX identifiers with the notices, standard headers and full texts that tell them."""
+    texts = sorted((f.name, f.read_text("utf-8")) for f in (files("playlens.llm") / "licence_texts").iterdir()
+                   if f.name.endswith(".txt"))
+    return [*NOTICES.items(), *((name.removesuffix(".txt").removesuffix(".header"), text) for name, text in texts)]
+
+
 def word_pairs(words: Column) -> Column:
-    """Distinct pairs of neighbouring words; none for fewer than two words."""
-    return F.array_distinct(F.zip_with(
+    """Pairs of neighbouring words in order; none for fewer than two words."""
+    return F.zip_with(
         F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0))), F.slice(words, 2, F.size(words)),
-        lambda a, b: F.concat_ws(" ", a, b)))
+        lambda a, b: F.concat_ws(" ", a, b))
+
+
+# Passages of one document, the best first; those that overlap an earlier one go.
+_WITHOUT_OVERLAPS = """aggregate(array_sort(found), slice(found, 1, 0), (kept, f) ->
+    if(exists(kept, k -> k.first <= f.last AND f.first <= k.last), kept, array_append(kept, f)))"""
+# The line that holds the passage's first word: one more than the lines that end before it.
+_LINE_NO = """aggregate(line_sizes, named_struct('words', 0, 'line', 0), (a, n) ->
+    named_struct('words', a.words + n, 'line', a.line + if(a.words < hit.first, 1, 0)), a -> a.line)"""
 
 
 def scan_licences(
-    docs: DataFrame, templates: Mapping[str, str] = NOTICES, threshold: float = THRESHOLD
+    docs: DataFrame, templates: Iterable[tuple[str, str]] | None = None, threshold: float = THRESHOLD
 ) -> DataFrame:
-    """``(doc_id, line_no, licence, similarity, line)``: every notice in ``docs(doc_id, text)``.
+    """``(doc_id, line_no, licence, similarity, line)``: every licence found in ``docs(doc_id, text)``.
 
-    Lines end at U+000A and are numbered from 1.  Each line is given its most similar
-    template, ties to the first name, if the coefficient reaches ``threshold`` (over 0).
-    Null and empty texts, and lines or templates of fewer than two words, match nothing.
-    Rows that repeat ``doc_id`` and line count as one.
+    ``templates`` are pairs of a licence and a text, by default :func:`known_templates`.
+    A passage is reported if its coefficient reaches ``threshold`` (over 0), by the line
+    on which it begins; lines end at U+000A and are numbered from 1.  Of overlapping
+    passages headers and texts hide the notices in them; else the most similar stays,
+    then the one with the most common pairs, then the first name.  Null and empty texts, and
+    texts or templates of fewer than two words, match nothing.  Rows that repeat
+    ``doc_id`` and text count as one.
     """
     spark = docs.sparkSession
     low, high = threshold / (2 - threshold), (2 - threshold) / threshold
-    notices = (
-        spark.createDataFrame(list(templates.items()), "licence STRING, template STRING")
-        .select("licence", word_pairs(normalised_words(F.col("template"))).alias("wanted"))
+    wanted = (
+        spark.createDataFrame(list(known_templates() if templates is None else templates),
+                              "licence STRING, template STRING")
+        .select("licence", word_pairs(normalised_words(F.col("template"))).alias("template"))
+        .select("licence", F.array_distinct("template").alias("wanted"),
+                F.floor(F.size("template") * high + 1e-9).cast("int").alias("most"))
         .where("size(wanted) > 0")
-        .withColumn("n_pairs", F.explode(F.sequence(
-            F.ceil(F.size("wanted") * low - 1e-9).cast("int"), F.floor(F.size("wanted") * high + 1e-9).cast("int"))))
+        .withColumn("least", F.ceil(F.size("wanted") * low - 1e-9).cast("int"))
     )
-    lines = (
-        docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("at", "line"))
-        .withColumn("pairs", word_pairs(normalised_words(F.col("line"))))
-        .withColumn("n_pairs", F.size("pairs"))
+    pairs = docs.select("doc_id", "text", word_pairs(normalised_words(F.col("text"))).alias("pairs"))
+    # No best passage begins or ends with a pair that the template lacks, or next to one that it has.
+    hits = (
+        pairs.join(F.broadcast(wanted), (F.size("pairs") >= F.col("least"))
+                   & (F.size(F.array_intersect("pairs", "wanted")) >= F.col("least")))
+        .withColumn("at", F.expr("filter(sequence(1, size(pairs)), i -> array_contains(wanted, pairs[i - 1]))"))
+        .withColumn("ends", F.expr("filter(sequence(1, size(at)), k -> k = size(at) OR at[k] > at[k - 1] + 1)"))
+        .withColumn("begin", F.explode(F.expr(
+            "filter(sequence(1, size(at)), k -> k = 1 OR at[k - 1] > at[k - 2] + 1)")))
     )
-    common = F.size(F.array_intersect("pairs", "wanted"))
-    return (
-        lines.join(F.broadcast(notices), "n_pairs")
-        .withColumn("similarity", 2 * common / (F.col("n_pairs") + F.size("wanted")))
+    passages = (
+        hits.withColumn("first", F.expr("at[begin - 1]"))
+        .withColumn("lasts", F.expr("""transform(
+            filter(ends, e -> e - begin + 1 >= least AND at[e - 1] - first < most),
+            e -> struct(least(e - begin + 1, size(wanted)) / (at[e - 1] - first + 1 + size(wanted)) AS likeness,
+                        at[e - 1] AS place))"""))
+        # Notices often stand side by side, so all their ends are tried; a long text's best end will do.
+        .withColumn("last", F.explode(F.expr(
+            f"if(size(wanted) < {NOTICE_PAIRS}, lasts.place, array(array_max(lasts).place))")))
+        .where("last IS NOT NULL")
+        .withColumn("passage", F.expr("array_distinct(slice(pairs, first, last - first + 1))"))
+        .withColumn("common", F.size(F.array_intersect("passage", "wanted")))
+        .withColumn("similarity", 2 * F.col("common") / (F.size("passage") + F.size("wanted")))
         .where(F.col("similarity") >= threshold)
-        .groupBy("doc_id", "at", "line")
-        .agg(F.min(F.struct((-F.col("similarity")).alias("less"), "licence")).alias("best"))
-        .select("doc_id", (F.col("at") + 1).alias("line_no"), "best.licence",
-                (-F.col("best.less")).alias("similarity"), "line")
+    )
+    return (
+        passages.groupBy("doc_id", "text")
+        .agg(F.collect_set(F.struct((F.size("wanted") < NOTICE_PAIRS).alias("notice"),
+                                    (-F.col("similarity")).alias("unlike"), (-F.col("common")).alias("less"),
+                                    "licence", "first", "last")).alias("found"))
+        .withColumn("lines", F.split("text", "\n"))
+        .withColumn("line_sizes", F.transform("lines", lambda line: F.size(normalised_words(line))))
+        .withColumn("hit", F.explode(F.expr(_WITHOUT_OVERLAPS)))
+        .withColumn("line_no", F.expr(_LINE_NO))
+        .select("doc_id", "line_no", "hit.licence", (-F.col("hit.unlike")).alias("similarity"),
+                F.element_at("lines", F.col("line_no")).alias("line"))
     )

@@ -99,7 +99,7 @@ def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def licence_notices(spark: SparkSession, root: str) -> DataFrame:
-    """Every line of every document that names a licence in the usual words."""
+    """Every licence notice, header or text in the documents, by the line on which it begins."""
     return licences.scan_licences(read_table(spark, root, "documents"))
 
 

@@ -3,7 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from playlens.llm.licences import scan_licences
+from playlens.llm.licences import known_templates, scan_licences
 from playlens.llm.mixing import mix_sources, mixed_documents
 from playlens.llm.neighbours import nearest_neighbours
 from playlens.llm.url_rules import Rule, judge_urls
@@ -32,6 +32,27 @@ def test_licence_notices(spark):
     assert [(r.doc_id, r.line_no, r.licence, r.similarity) for r in got] == [(1, 2, "MIT", 1.0)]
 
 
+def test_licence_texts_and_notices_within_and_across_lines(spark):
+    texts = known_templates()
+    docs = [(i, f"Some first line\n\n{text}\nand more.") for i, (_, text) in enumerate(texts)]
+    docs += [
+        (100, "This project is released under the MIT License and maintained by its authors."),
+        (101, "Read this.\nThis work is licensed under the GNU General Public\nLicense, version 3. Thanks."),
+        (102, "Released under the MIT License.\nReleased under the MIT License."),
+        (103, "This work is, as of the first of May, licensed under the GNU General Public License, version 2."),
+        (105, "Licensed under the Mozilla Public License, version 2.0.\n"
+              "This work is licensed under the GNU General Public the License, version 3."),
+        (106, "This work is licensed the GNU Lesser General Public License, version 3.\nLicensed under CC BY-SA 4.0."),
+        (104, "The license of the software is under the sun. " * 50)]
+    got = {}
+    for r in scan_licences(spark.createDataFrame(docs, "doc_id BIGINT, text STRING")).orderBy("line_no").collect():
+        got.setdefault(r.doc_id, []).append((r.line_no, r.licence))
+    assert {i: [name for _, name in got[i]] for i in range(len(texts))} == {i: [n] for i, (n, _) in enumerate(texts)}
+    assert {i: found for i, found in got.items() if i >= 100} == {
+        100: [(1, "MIT")], 101: [(2, "GPL-3.0")], 102: [(1, "MIT"), (2, "MIT")], 103: [(1, "GPL-2.0")],
+        105: [(1, "MPL-2.0"), (2, "GPL-3.0")], 106: [(1, "LGPL-3.0"), (2, "CC-BY-SA-4.0")]}
+
+
 def test_url_verdicts(spark):
     urls = ["http://x.com/a", "http://X.com", "https://a.bad.org/ads/1", None, "no scheme", "http://new.org/ads/2?q#f"]
     rows = [(i, u) for i, u in enumerate(urls)]
