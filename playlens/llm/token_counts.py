@@ -135,13 +135,14 @@ def count_tokens(docs: DataFrame, ranks: str | None = None) -> DataFrame:
 
 
 def apply_edits(counted: DataFrame, ranks: str | None = None) -> DataFrame:
-    """``(doc_id, text, n_tokens, tree, n_encoded)`` after the edits of every row.
+    """``(doc_id, text, n_tokens, tree, n_encoded, n_tokens_before)`` after the edits of every row.
 
     ``counted`` is a result of :func:`count_tokens` or of this function with a column
     ``edits``: an array of ``(start, end, new)``, applied in order, each in characters
     of the text as the edits before it left it.  Positions beyond the text mean its
     end; null edits or a null ``new`` change or insert nothing.  ``n_encoded`` is the
-    number of characters that had to be encoded again.
+    number of characters that had to be encoded again, ``n_tokens_before`` the count
+    that ``counted`` came with.
     """
     path = ranks_path(ranks)
 
@@ -150,7 +151,8 @@ def apply_edits(counted: DataFrame, ranks: str | None = None) -> DataFrame:
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 out = []
-                for row in batch.slice(at, 500).to_pylist():
+                rows = batch.slice(at, 500)
+                for row in rows.to_pylist():
                     text, again = row["text"] or "", 0
                     tree = TokenTree(row["tree"]["chars"], row["tree"]["tokens"])
                     for change in row["edits"] or []:
@@ -162,8 +164,8 @@ def apply_edits(counted: DataFrame, ranks: str | None = None) -> DataFrame:
                 ids, texts, counts, trees, encoded = zip(*out)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(ids, pa.int64()), pa.array(texts, pa.string()), pa.array(counts, pa.int64()),
-                     pa.array(trees, _ARROW_TREE), pa.array(encoded, pa.int64())],
-                    ["doc_id", "text", "n_tokens", "tree", "n_encoded"])
+                     pa.array(trees, _ARROW_TREE), pa.array(encoded, pa.int64()), rows.column("n_tokens")],
+                    ["doc_id", "text", "n_tokens", "tree", "n_encoded", "n_tokens_before"])
 
-    return counted.select("doc_id", "text", "tree", "edits").mapInArrow(
-        edit, f"doc_id BIGINT, text STRING, n_tokens BIGINT, tree {_TREE}, n_encoded BIGINT")
+    return counted.select("doc_id", "text", "n_tokens", "tree", "edits").mapInArrow(
+        edit, f"doc_id BIGINT, text STRING, n_tokens BIGINT, tree {_TREE}, n_encoded BIGINT, n_tokens_before BIGINT")

@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 from playlens.llm.bpe import decode_documents, encode_documents, tokenizer, vocabulary_path
 from playlens.llm.katz import katz_scores
-from playlens.llm.token_counts import PATTERN, TokenTree, encoding, ranks_path
+from playlens.llm.token_counts import PATTERN, TokenTree, apply_edits, count_tokens, encoding, ranks_path
 from playlens.llm.toxicity import fit_toxicity, keep_clean, score_toxicity
 from playlens.llm.word_hashes import word_hashes
 
@@ -49,6 +49,15 @@ def test_token_trees_follow_random_edits():
         assert tree.n_tokens == len(encoder.encode_ordinary(text)) and encoded <= len(text)
 
 
+def test_edits_keep_the_count_before_them(spark):
+    docs = spark.createDataFrame([(1, "one two three"), (2, None)], "doc_id BIGINT, text STRING")
+    edits = F.expr("array(named_struct('start', 0, 'end', 4, 'new', ''))")
+    got = apply_edits(count_tokens(docs).withColumn("edits", edits)).orderBy("doc_id").collect()
+    encoder = encoding(ranks_path(None))
+    assert [(r.n_tokens_before, r.n_tokens) for r in got] == [
+        (len(encoder.encode_ordinary("one two three")), len(encoder.encode_ordinary("two three"))), (0, 0)]
+
+
 def test_katz_probabilities_sum_to_one(spark):
     # Each held-out text is one of all possible continuations of "a"; "zz" stands for every unseen word.
     training = [(i, "a b a c a b d") for i in range(3)] + [(3, "d c b"), (4, "a e")]
