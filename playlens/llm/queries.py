@@ -21,6 +21,7 @@ from playlens.llm import (
     mixing,
     near_dedup,
     neighbours,
+    simhash,
     toxicity,
     url_rules,
 )
@@ -106,3 +107,8 @@ def licence_notices(spark: SparkSession, root: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth one."""
     return neighbours.nearest_neighbours(read_table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def simhash_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """For every document, its SimHash fingerprint and its group of documents with close ones."""
+    return simhash.simhash_groups(read_table(spark, root, "documents"))
