@@ -21,6 +21,7 @@ from playlens.llm import (
     mixing,
     near_dedup,
     neighbours,
+    prefix_trie,
     simhash,
     toxicity,
     url_rules,
@@ -112,3 +113,10 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
 def simhash_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """For every document, its SimHash fingerprint and its group of documents with close ones."""
     return simhash.simhash_groups(read_table(spark, root, "documents"))
+
+
+def conversation_prefixes(spark: SparkSession, root: str) -> DataFrame:
+    """Every distinct beginning of the conversations, after each took up to five turns of a common opening."""
+    sequences = prefix_trie.turn_sequences(read_table(spark, root, "conversations"))
+    return prefix_trie.prefix_trie(
+        prefix_trie.with_shared_openings(sequences, every=100, length=_fold("conv_id", 6).cast("int"), longest=5))
