@@ -22,6 +22,7 @@ from playlens.llm import (
     near_dedup,
     neighbours,
     prefix_trie,
+    ranked_search,
     simhash,
     toxicity,
     url_rules,
@@ -120,3 +121,8 @@ def conversation_prefixes(spark: SparkSession, root: str) -> DataFrame:
     sequences = prefix_trie.turn_sequences(read_table(spark, root, "conversations"))
     return prefix_trie.prefix_trie(
         prefix_trie.with_shared_openings(sequences, every=100, length=_fold("conv_id", 6).cast("int"), longest=5))
+
+
+def benchmark_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 documents that match every benchmark item best."""
+    return ranked_search.ranked_search(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
