@@ -93,6 +93,20 @@ def top_k_for_user(
     return best.withColumn("pos", F.row_number().over(Window.orderBy(*order)).cast("long"))
 
 
+def _score_matrix(users: np.ndarray, items: np.ndarray) -> np.ndarray:
+    """Every user's score for every item.
+
+    Rank-one updates in feature order: the same left-to-right double sum as the
+    single-user scorer, bit for bit.
+    """
+    scores = np.multiply.outer(users[:, 0], items[:, 0])
+    step = np.empty_like(scores)
+    for f in range(1, users.shape[1]):
+        np.multiply.outer(users[:, f], items[:, f], out=step)
+        scores += step
+    return scores
+
+
 def _score_block_pairs(k: int, user_col: str, item_col: str):
     """Score (user block, item block) pairs; keep each user's top ``k`` per user block.
 
@@ -138,13 +152,7 @@ def _score_block_pairs(k: int, user_col: str, item_col: str):
                 items = item_ids[order]
                 imat = np.asarray(ifeats, dtype=np.float64).reshape(len(item_ids), -1)[order]
                 umat = np.asarray(ufeats, dtype=np.float64).reshape(len(users), -1)
-                # Rank-one updates in feature order: the same left-to-right
-                # double sum as the single-user scorer, bit for bit.
-                scores = np.multiply.outer(umat[:, 0], imat[:, 0])
-                step = np.empty_like(scores)
-                for f in range(1, umat.shape[1]):
-                    np.multiply.outer(umat[:, f], imat[:, f], out=step)
-                    scores += step
+                scores = _score_matrix(umat, imat)
                 rows, cols = top_k_rows(users, items, scores, k)
                 pending.append(pd.DataFrame({
                     user_col: users[rows].astype(np.int32),
@@ -232,6 +240,60 @@ def top_k_for_all_users(
     )
 
 
+def _count_better(batches):
+    """Per held-out item of each user in a block pair, how many items of the block score higher."""
+    for pdf in batches:
+        for row in pdf.itertuples(index=False):
+            users = np.asarray(row.u_feats, np.float64).reshape(len(row.n_pairs), -1)
+            scores = _score_matrix(users, np.asarray(row.i_feats, np.float64).reshape(len(row.i_ids), -1))
+            scores.sort(axis=1)
+            own = np.split(np.asarray(row.scores), np.cumsum(row.n_pairs)[:-1])
+            better = [len(row.i_ids) - np.searchsorted(s, o, side="right") for s, o in zip(scores, own)]
+            yield pd.DataFrame({"pair": np.asarray(row.pairs), "better": np.concatenate(better)})
+
+
+def count_better_items(
+    user_factors: DataFrame, item_factors: DataFrame, pairs: DataFrame, block_size: int = 1024,
+    max_broadcast_items: int = MAX_BROADCAST_ITEMS,
+) -> DataFrame:
+    """``(pair, better)``: for each row of ``pairs(pair, user_id, artist_id)``, how many artists score higher.
+
+    Each pair is ranked against every item with factors, for its user.  ``pair`` names
+    the row (BIGINT, unique); pairs whose user or artist has no factors get no row.
+    Users are dealt into blocks together with their pairs' own scores, and every block of
+    users meets every block of items as one matrix; only counts leave the tasks.
+    """
+    own = (
+        pairs.join(user_factors.select(F.col("id").alias("user_id"), "features"), "user_id")
+        .join(item_factors.select(F.col("id").alias("artist_id"), F.col("features").alias("of_item")), "artist_id")
+        .groupBy("user_id").agg(
+            F.any_value("features").alias("features"),
+            F.collect_list(F.struct("pair", dot_double(F.col("features"), F.col("of_item")).alias("score"))).alias("own"))
+    )
+    n_items = item_factors.count()
+    u_blocks = max(1, math.ceil(user_factors.count() / block_size))
+    i_blocks = max(1, math.ceil(n_items / block_size))
+    users = (
+        own.groupBy(F.pmod(F.xxhash64("user_id"), F.lit(u_blocks)).alias("u_block"))
+        .agg(F.collect_list(F.struct("features", "own")).alias("users"))
+        .repartition(u_blocks, "u_block")
+        .select(F.flatten("users.features").alias("u_feats"),
+                F.transform("users", lambda u: F.size(u["own"])).alias("n_pairs"),
+                F.flatten("users.own").alias("own"),
+                F.explode(F.sequence(F.lit(0).cast("long"), F.lit(i_blocks - 1).cast("long"))).alias("i_block"))
+    )
+    items = _blocks(item_factors, i_blocks, "i")
+    if n_items <= max_broadcast_items:
+        items = F.broadcast(items)
+    return (
+        users.join(items, "i_block")
+        .select("u_feats", "n_pairs", F.col("own.pair").alias("pairs"), F.col("own.score").alias("scores"),
+                "i_ids", "i_feats")
+        .mapInPandas(_count_better, "pair BIGINT, better BIGINT")
+        .groupBy("pair").agg(F.sum("better").alias("better"))
+    )
+
+
 def similar_items(item_factors: DataFrame, k: int = 5, item_col: str = "item_id") -> DataFrame:
     """For every item, the ``k`` others whose factors have the largest cosine.
 

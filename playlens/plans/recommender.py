@@ -30,6 +30,7 @@ REPORT_USER_ID = 2093760
 
 # Model parameters: rank 10, 5 iterations, lambda 0.01, alpha 1.0, a fixed seed.
 MODEL_PARAMS = dict(rank=10, max_iter=5, reg_param=0.01, alpha=1.0, seed=42)
+PARAMETER_SCHEMA = "rank INT, reg_param DOUBLE, alpha DOUBLE"
 
 
 def fit_factors(spark: SparkSession, ratings: DataFrame, out_dir: str | None = None,
@@ -40,15 +41,18 @@ def fit_factors(spark: SparkSession, ratings: DataFrame, out_dir: str | None = N
     ``out_dir/ratings`` and the model is fitted from that table: training
     reads its input several times, and a narrow stored table is far cheaper to
     re-read than re-parsing and resolving the raw lines each time.  Factors go
-    to ``out_dir/factors``.
+    to ``out_dir/factors``, the model's parameters to ``out_dir/parameters``.
     """
     out_dir = out_dir or fresh_output_dir(spark, "factors")
     training = ratings.select("user_id", "artist_id", "rating")
     training.write.mode("errorifexists").parquet(f"{out_dir}/ratings")
     stored = spark.read.schema(training.schema).parquet(f"{out_dir}/ratings")
-    model = factor_ops.fit_implicit_als(stored, **{**MODEL_PARAMS, **params})
+    params = MODEL_PARAMS | params
+    model = factor_ops.fit_implicit_als(stored, **params)
     table = factor_ops.factor_table(model)
     table.write.mode("errorifexists").parquet(f"{out_dir}/factors")
+    (spark.createDataFrame([tuple(params[p] for p in ("rank", "reg_param", "alpha"))], PARAMETER_SCHEMA)
+     .write.mode("errorifexists").parquet(f"{out_dir}/parameters"))
     return spark.read.schema(table.schema).parquet(f"{out_dir}/factors")
 
 
@@ -104,9 +108,12 @@ def similar_artists(spark: SparkSession, root: str, k: int = 5, model_dir: str |
 
 
 def recommend_for_all_users(spark: SparkSession, root: str, k: int = 5,
-                            out_dir: str | None = None) -> DataFrame:
-    """Fit on ``root``, then write and return every user's top ``k`` artists."""
-    factors = fit_implicit_factors(spark, root)
+                            out_dir: str | None = None, model_dir: str | None = None) -> DataFrame:
+    """Write and return every user's top ``k`` artists.
+
+    The factors saved in ``model_dir`` answer, if given; else a model is fitted on ``root``.
+    """
+    factors = saved_factors(spark, model_dir) if model_dir else fit_implicit_factors(spark, root)
     out_dir = out_dir or fresh_output_dir(spark, "recommendations")
     recs = _scored(factor_ops.top_k_for_all_users(
         factor_ops.side_factors(factors, "user"), factor_ops.side_factors(factors, "item"),
@@ -232,10 +239,11 @@ def add_new_users(spark: SparkSession, ratings: DataFrame, model_dir: str) -> Da
     repeated run finds nobody new.
     """
     factors = saved_factors(spark, model_dir)
+    params = spark.read.schema(PARAMETER_SCHEMA).parquet(f"{model_dir}/parameters").first()
     known = factor_ops.side_factors(factors, "user").select(F.col("id").alias("user_id"))
     vectors = factor_ops.fold_in_users(
         ratings.join(known, "user_id", "left_anti"), factor_ops.side_factors(factors, "item"),
-        MODEL_PARAMS["rank"], MODEL_PARAMS["reg_param"], MODEL_PARAMS["alpha"])
+        params.rank, params.reg_param, params.alpha)
     added = fresh_output_dir(spark, "new-users")
     vectors.select(F.lit("user").alias("side"), "id", "features").write.parquet(added)
     new = spark.read.schema(factors.schema).parquet(added)

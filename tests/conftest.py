@@ -49,10 +49,10 @@ def duck_query(root: str, sql: str) -> pd.DataFrame:
 
 
 def _plain(value):
-    """Python scalars and tuples, NaN and NA as None."""
+    """Python scalars and tuples, NaN and NA as None, dates and times as ISO text."""
     if value is None:
         return None
-    if hasattr(value, "tolist") and not isinstance(value, (str, bytes)):
+    if hasattr(value, "tolist") and not isinstance(value, (str, bytes)) and not hasattr(value, "isoformat"):
         return _plain(value.tolist())
     if isinstance(value, (list, tuple)):
         return tuple(_plain(v) for v in value)
@@ -63,6 +63,8 @@ def _plain(value):
             return None
     except (TypeError, ValueError):
         pass
+    if hasattr(value, "isoformat"):
+        return pd.Timestamp(value).tz_localize(None).isoformat()
     if hasattr(value, "item"):
         return value.item()
     return value
@@ -89,10 +91,6 @@ def values_close(a, b) -> bool:
         return len(a) == len(b) and all(values_close(x, y) for x, y in zip(a, b))
     if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool):
         return math.isclose(float(a), float(b), rel_tol=1e-9, abs_tol=1e-6)
-    if hasattr(a, "isoformat") and hasattr(b, "isoformat"):
-        return pd.Timestamp(a).tz_localize(None) == pd.Timestamp(b).tz_localize(None) if (
-            pd.Timestamp(a).tzinfo is None or pd.Timestamp(b).tzinfo is None
-        ) else pd.Timestamp(a) == pd.Timestamp(b)
     return a == b
 
 
