@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from playlens.sources.tables import saved
+
 
 
 def project_play_columns(plays: DataFrame, *columns: str) -> DataFrame:
@@ -134,3 +136,32 @@ def plays_by_artist(resolved: DataFrame) -> DataFrame:
         F.count_distinct("user_id").alias("n_users"),
         F.sum("play_count").alias("total_plays"),
     )
+
+
+def play_concentration(totals: DataFrame, work_dir: str) -> DataFrame:
+    """How unevenly ``total_plays`` is spread over users: one row with two measures.
+
+    Columns: ``n_users``, ``total_plays``, ``gini`` (0 when all are equal) and
+    ``top_percent_share`` (of the top hundredth of users, rounded up); both measures are
+    null without a positive sum.  Equal totals are counted together and dealt over
+    partitions by range; a user's place is the users in the partitions before, plus those
+    before it in its own, so no task sees all of them.
+    """
+    counts = totals.groupBy("total_plays").agg(F.count("*").alias("n"))
+    ranged = saved(counts.repartitionByRange("total_plays").withColumn("part", F.spark_partition_id()), work_dir)
+    # One row per partition.
+    parts = ranged.groupBy("part").agg(F.sum("n").alias("users")).withColumn(
+        "before", F.sum("users").over(Window.orderBy("part")) - F.col("users")).drop("users")
+    n_users, total = ranged.agg(F.coalesce(F.sum("n"), F.lit(0)),
+                                F.coalesce(F.sum(F.col("n") * F.col("total_plays")), F.lit(0.0))).first()
+    upto = F.col("before") + F.sum("n").over(Window.partitionBy("part").orderBy("total_plays"))
+    # The sum of 2 i - n_users - 1 over the places i of equal totals.
+    places = F.col("n").cast("double") * (2 * F.col("upto") - F.col("n") - n_users)
+    in_top = F.greatest(F.lit(0), F.least(F.col("n"), F.col("upto") - (n_users - -(-n_users // 100))))
+
+    def share(amount, whole):
+        return F.sum(amount * F.col("total_plays")) / F.lit(whole) if total > 0 else F.lit(None).cast("double")
+
+    return ranged.join(F.broadcast(parts), "part").withColumn("upto", upto).agg(
+        F.lit(n_users).cast("long").alias("n_users"), F.lit(total).alias("total_plays"),
+        share(places, n_users * total).alias("gini"), share(in_top, total).alias("top_percent_share"))

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from playlens.functions.formatting import grouped_integer_or_empty, rating_line
 from playlens.operators import factors as factor_ops
-from playlens.plans.aliases import load_catalog_lines, load_ratings
+from playlens.operators.reach import reached_artists
+from playlens.plans.aliases import load_catalog_lines, load_ratings, load_resolved_plays
 from playlens.plans.matrix import matrix_summary_job
 from playlens.plans.statistics import play_statistics_job
 from playlens.sources.catalog import current_names
@@ -107,6 +108,12 @@ def similar_artists(spark: SparkSession, root: str, k: int = 5, model_dir: str |
     return factor_ops.similar_items(factor_ops.side_factors(factors, "item"), k, "artist_id")
 
 
+def artists_from_favourites(spark: SparkSession, root: str, user_ids: Iterable[int] = (EXAMPLE_USER_ID,),
+                            k: int = 20) -> DataFrame:
+    """New artists for each listed user, found through the listeners of their favourites; fits no model."""
+    return reached_artists(load_resolved_plays(spark, root), list(user_ids), fresh_output_dir(spark, "favourites"), k)
+
+
 def recommend_for_all_users(spark: SparkSession, root: str, k: int = 5,
                             out_dir: str | None = None, model_dir: str | None = None) -> DataFrame:
     """Write and return every user's top ``k`` artists.

@@ -62,6 +62,29 @@ resolved AS (
     FROM plays p LEFT JOIN alias_map m ON p.artist_id = m.alias_id
 )"""
 
+# Valid listen lines (exactly three tab-separated fields), each listen once however
+# often it was uploaded, and with its artist resolved.  Needs ALIASES_CTE.
+LISTENS_CTE = r"""
+listen_parts AS (
+    SELECT file_name, line_no, string_split(regexp_replace(line, ' +$', ''), chr(9)) AS f FROM listen_lines
+),
+listen_valid AS (
+    SELECT TRY_CAST(replace(rtrim(f[1], 'Z'), 'T', ' ') AS TIMESTAMP) AS listened_at,
+           TRY_CAST(f[2] AS INTEGER) AS user_id, TRY_CAST(f[3] AS INTEGER) AS artist_id
+    FROM listen_parts
+    WHERE len(f) = 3 AND regexp_full_match(f[2], '[+-]?[0-9]+') AND regexp_full_match(f[3], '[+-]?[0-9]+')
+      AND regexp_full_match(f[1], '[0-9]{4}-[0-9]{2}-[0-9]{2}T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]Z')
+      AND f[1] >= '0001'
+),
+listens AS (
+    SELECT listened_at, user_id, artist_id, count(*) AS n_lines FROM listen_valid
+    WHERE listened_at IS NOT NULL AND user_id IS NOT NULL AND artist_id IS NOT NULL GROUP BY ALL
+),
+resolved_listens AS (
+    SELECT l.listened_at, l.user_id, coalesce(m.canonical_id, l.artist_id) AS artist_id
+    FROM listens l LEFT JOIN alias_map m ON l.artist_id = m.alias_id
+)"""
+
 # Catalog lines: id before the first tab, name after it with spaces, tabs and
 # U+00A0 stripped from both ends; last valid line per id wins.
 CATALOG_CTE = """

@@ -68,6 +68,21 @@ PLAYS_BY_USER_SQL = with_ctes(PLAYS_CTE) + """
 SELECT user_id, sum(play_count) AS total_plays FROM plays GROUP BY user_id"""
 
 
+def play_concentration(spark: SparkSession, root: str) -> DataFrame:
+    """How unevenly plays are spread over users, since a few heavy accounts can dominate every statistic."""
+    return stats.play_concentration(stats.plays_by_user(load_plays(spark, root)),
+                                    fresh_output_dir(spark, "play_concentration"))
+
+
+PLAY_CONCENTRATION_SQL = with_ctes(PLAYS_CTE) + """,
+totals AS (SELECT sum(play_count) AS t FROM plays GROUP BY user_id),
+placed AS (SELECT t, row_number() OVER (ORDER BY t) AS i, count(*) OVER () AS n, sum(t) OVER () AS s FROM totals)
+SELECT count(*) AS n_users, coalesce(sum(t), 0) AS total_plays,
+       CASE WHEN sum(t) > 0 THEN sum((2 * i - n - 1) * t) / (any_value(n) * sum(t)) END AS gini,
+       CASE WHEN sum(t) > 0 THEN sum(t) FILTER (i > n - ceil(n / 100)) / sum(t) END AS top_percent_share
+FROM placed"""
+
+
 def user_total_histogram(spark: SparkSession, root: str) -> DataFrame:
     """For each exact per-user total, how many users have it."""
     return stats.user_total_histogram(load_plays(spark, root))

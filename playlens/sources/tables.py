@@ -8,12 +8,13 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-# The four raw-line tables the jobs read, each a Parquet folder or file named
+# The raw-line tables the jobs read, each a Parquet folder or file named
 # after the table under a root folder.
 PLAY_LINES = "play_lines"
 ALIAS_LINES = "alias_lines"
 ARTIST_LINES = "artist_lines"
 MATRIX_LINES = "matrix_lines"
+LISTEN_LINES = "listen_lines"
 
 
 def read_table(
@@ -73,3 +74,9 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_output_dir(spark: SparkSession, job: str) -> str:
     """A new, unused folder under the shared folder for one run of ``job``."""
     return f"{shared_dir(spark)}/playlens/{job}/{uuid.uuid4().hex}"
+
+
+def saved(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written to the new folder ``path`` and read back, so later steps don't compute it again."""
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
