@@ -93,20 +93,6 @@ def top_k_for_user(
     return best.withColumn("pos", F.row_number().over(Window.orderBy(*order)).cast("long"))
 
 
-def _score_matrix(users: np.ndarray, items: np.ndarray) -> np.ndarray:
-    """Every user's score for every item.
-
-    Rank-one updates in feature order: the same left-to-right double sum as the
-    single-user scorer, bit for bit.
-    """
-    scores = np.multiply.outer(users[:, 0], items[:, 0])
-    step = np.empty_like(scores)
-    for f in range(1, users.shape[1]):
-        np.multiply.outer(users[:, f], items[:, f], out=step)
-        scores += step
-    return scores
-
-
 def _score_block_pairs(k: int, user_col: str, item_col: str):
     """Score (user block, item block) pairs; keep each user's top ``k`` per user block.
 
@@ -152,7 +138,13 @@ def _score_block_pairs(k: int, user_col: str, item_col: str):
                 items = item_ids[order]
                 imat = np.asarray(ifeats, dtype=np.float64).reshape(len(item_ids), -1)[order]
                 umat = np.asarray(ufeats, dtype=np.float64).reshape(len(users), -1)
-                scores = _score_matrix(umat, imat)
+                # Rank-one updates in feature order: the same left-to-right
+                # double sum as the single-user scorer, bit for bit.
+                scores = np.multiply.outer(umat[:, 0], imat[:, 0])
+                step = np.empty_like(scores)
+                for f in range(1, umat.shape[1]):
+                    np.multiply.outer(umat[:, f], imat[:, f], out=step)
+                    scores += step
                 rows, cols = top_k_rows(users, items, scores, k)
                 pending.append(pd.DataFrame({
                     user_col: users[rows].astype(np.int32),
@@ -240,14 +232,19 @@ def top_k_for_all_users(
     )
 
 
+# Scores this close (against 1 plus their size) are equal but for the order of their sums.
+ROUNDING = 1e-12
+
+
 def _count_better(batches):
     """Per held-out item of each user in a block pair, how many items of the block score higher."""
     for pdf in batches:
         for row in pdf.itertuples(index=False):
             users = np.asarray(row.u_feats, np.float64).reshape(len(row.n_pairs), -1)
-            scores = _score_matrix(users, np.asarray(row.i_feats, np.float64).reshape(len(row.i_ids), -1))
+            scores = users @ np.asarray(row.i_feats, np.float64).reshape(len(row.i_ids), -1).T
             scores.sort(axis=1)
-            own = np.split(np.asarray(row.scores), np.cumsum(row.n_pairs)[:-1])
+            own = np.asarray(row.scores)
+            own = np.split(own + ROUNDING * (1 + np.abs(own)), np.cumsum(row.n_pairs)[:-1])
             better = [len(row.i_ids) - np.searchsorted(s, o, side="right") for s, o in zip(scores, own)]
             yield pd.DataFrame({"pair": np.asarray(row.pairs), "better": np.concatenate(better)})
 
