@@ -60,10 +60,13 @@ def _pack(table: pa.Table) -> pa.Table:
 
 
 def _lifted(data: bytes, n: int) -> np.ndarray:
-    """Vectors with one more component that gives them all the same length."""
+    """Vectors with one more component that gives them all the same length.
+
+    In doubles: one very long vector would else round away how the others differ.
+    """
     x = np.frombuffer(data).reshape(n, -1)
     squares = (x * x).sum(axis=1)
-    return np.column_stack([x, np.sqrt(squares.max() - squares)]).astype(np.float32)
+    return np.column_stack([x, np.sqrt(squares.max() - squares)])
 
 
 def nearer_links(vectors: np.ndarray, graph: np.ndarray, first: int, end: int) -> np.ndarray:

@@ -5,6 +5,9 @@ number of places.  Besides a weight per term, every term has a short vector, and
 pair of terms adds the product of their vectors: so the model can learn that an insult
 next to the mention of a group weighs more than the two words apart.
 
+Terms take part if they tell toxic from clean documents by themselves, or only together with
+another term: harmless words that are toxic in one text are kept for their pair.
+
 Training looks at a bounded sample of labelled documents; scoring reads every whole text.
 """
 
@@ -27,6 +30,12 @@ MOST_LABELLED = 20_000
 # A term takes part if toxic and clean documents use it differently by this many standard errors.
 LEAST_EVIDENCE = 4.0
 LEAST_DOCUMENTS = 3
+# Pairs of terms are looked at in up to so many documents of each label, for so many of the commonest
+# terms; a pair counts from so many documents on, and if it tells more than its terms do by themselves.
+PAIRED_DOCUMENTS = 4096
+PAIRED_TERMS = 4096
+LEAST_TOGETHER = 8
+LEAST_PAIR_EVIDENCE = 8.0
 FACTORS = 4
 STEPS = 300
 DECAY = 1e-4
@@ -75,24 +84,59 @@ def _margins(bias, weights, vectors, rows, terms, n):
     return bias + linear + ((sums ** 2).sum(axis=1) - squares) / 2, sums
 
 
+def _evidence(among_toxic, among_clean, n_toxic: int, n_clean: int) -> np.ndarray:
+    """By how many standard errors two shares differ, given counts."""
+    n = n_toxic + n_clean
+    share = (among_toxic + among_clean) / n
+    error = np.sqrt(np.maximum(share * (1 - share), 1 / n / n) * (1 / n_toxic + 1 / n_clean))
+    return np.abs(among_toxic / n_toxic - among_clean / n_clean) / error
+
+
 def _telling_terms(places: np.ndarray, toxic: np.ndarray, n_toxic: int, n_clean: int) -> np.ndarray:
     """Places of terms whose use differs between toxic and clean documents."""
     among_toxic = np.bincount(places[toxic], minlength=PLACES)
     among_clean = np.bincount(places[~toxic], minlength=PLACES)
-    n = n_toxic + n_clean
-    share = (among_toxic + among_clean) / n
-    error = np.sqrt(np.maximum(share * (1 - share), 1 / n / n) * (1 / n_toxic + 1 / n_clean))
-    evidence = np.abs(among_toxic / n_toxic - among_clean / n_clean) / error
+    evidence = _evidence(among_toxic, among_clean, n_toxic, n_clean)
     return np.flatnonzero((evidence >= LEAST_EVIDENCE) & (among_toxic + among_clean >= LEAST_DOCUMENTS))
 
 
+def _telling_pairs(rows: np.ndarray, places: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """Places of terms whose use together differs between the labels, more than that of each alone."""
+    some = []
+    for label in (True, False):
+        own = np.flatnonzero(toxic == label)
+        some.append(own[:: -(-len(own) // PAIRED_DOCUMENTS)])
+    number = np.full(len(toxic), -1)
+    number[some[0]] = np.arange(len(some[0]))
+    counts = np.bincount(places[number[rows] >= 0], minlength=PLACES)
+    terms = np.argsort(-counts, kind="stable")[:PAIRED_TERMS]
+    terms = np.sort(terms[counts[terms] >= LEAST_TOGETHER])
+    if not len(terms):
+        return terms
+    column = np.full(PLACES, -1)
+    column[terms] = np.arange(len(terms))
+    together = []
+    for own in some:
+        number[:] = -1
+        number[own] = np.arange(len(own))
+        used = (number[rows] >= 0) & (column[places] >= 0)
+        has = np.zeros((len(own), len(terms)), np.float32)
+        has[number[rows[used]], column[places[used]]] = 1
+        together.append(has.T @ has)
+    evidence = _evidence(*together, len(some[0]), len(some[1]))
+    alone = np.diag(evidence)
+    telling = (together[0] >= LEAST_TOGETHER) & (
+        evidence >= np.maximum(LEAST_PAIR_EVIDENCE, 1.5 * np.maximum(alone, alone[:, None])))
+    return terms[telling.any(axis=1)]
+
+
 def train(rows: np.ndarray, places: np.ndarray, toxic: np.ndarray) -> ToxicityModel:
     """Fit a model to documents with the given terms, by full-batch gradient steps (Adam)."""
     n, n_toxic = len(toxic), int(toxic.sum())
     if not n_toxic or n_toxic == n:  # nothing to tell apart: everybody gets the one label's share
         bias = np.log((n_toxic + 0.5) / (n - n_toxic + 0.5))
         return ToxicityModel(float(bias), np.zeros(0, np.int64), np.zeros(0), np.zeros((0, FACTORS)))
-    used = _telling_terms(places, toxic[rows], n_toxic, n - n_toxic)
+    used = np.union1d(_telling_terms(places, toxic[rows], n_toxic, n - n_toxic), _telling_pairs(rows, places, toxic))
     at = np.searchsorted(used, places)
     at[at == len(used)] = 0
     known = used[at] == places if len(used) else np.zeros(len(at), bool)

@@ -1,6 +1,7 @@
 """Mixing, licences, URL rules and neighbours on small made-up tables."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from playlens.llm.licences import known_templates, scan_licences
@@ -75,10 +76,13 @@ def test_rare_verdicts_have_mined_rules(spark):
     assert (got.rule, got.verdict) == (None, "block")  # blocked are 0.4 % of the examples, all with "ads"
 
 
-def test_neighbours_reach_high_recall_and_find_copies(spark):
+@pytest.mark.parametrize("longest", [None, 1e4, 1e7])
+def test_neighbours_reach_high_recall_and_find_copies(spark, longest):
     chance = np.random.default_rng(4)
     x = chance.normal(size=(900, 16))
     x[100:160] = x[100]
+    if longest:
+        x[7] *= longest / np.linalg.norm(x[7])
     rows = [(i, v.tolist()) for i, v in enumerate(x)] + [(1000, None), (1001, [0.0] * 16), (1002, [float("nan")] * 16)]
     table = spark.createDataFrame(rows, "vec_id BIGINT, embedding ARRAY<DOUBLE>")
     got = {}

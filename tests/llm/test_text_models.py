@@ -88,3 +88,22 @@ def test_toxicity_learns_words_and_their_beginnings(spark):
     held_out = score_toxicity(table.where("doc_id >= 400"), model).join(table, "doc_id").collect()
     assert all((r.score >= 0.3) == (r.toxic == 1) for r in held_out)
     assert keep_clean(table, model).count() == 602 - 120
+
+
+def test_toxicity_learns_pairs_of_harmless_words(spark):
+    # Made up: "zorble" and "quintish" are as common in clean texts as in toxic ones, but never both in one.
+    chance = random.Random(2)
+    words = [f"{a}{b}{i}" for a in "bcdfgh" for b in "aeiou" for i in range(30)]
+    rows = []
+    for i in range(1600):
+        toxic, told = int(i % 10 == 0), chance.random() < 0.5
+        marks = (["zorble", "quintish"] if told else ["grumpf"]) if toxic else [["zorble", "quintish"][told]]
+        text = chance.choices(words, k=40) + marks
+        chance.shuffle(text)
+        rows.append((i, " ".join(text), toxic, int(toxic and told)))
+    table = spark.createDataFrame(rows, "doc_id BIGINT, text STRING, toxic INT, by_pair INT")
+    model = fit_toxicity(table, table.where("doc_id % 4 <> 2").select("doc_id", "toxic"))
+    held_out = score_toxicity(table.where("doc_id % 4 = 2"), model).join(table, "doc_id").collect()
+    pairs = [r.score >= 0.3 for r in held_out if r.by_pair]
+    assert len(pairs) > 25 and sum(pairs) >= 0.9 * len(pairs)
+    assert sum(r.score >= 0.3 for r in held_out if not r.toxic) <= 0.02 * len(held_out)
