@@ -5,6 +5,9 @@ subdomains, and the longest rule that fits decides.  URLs decided this way are t
 examples: FP-growth finds combinations of URL tokens that nearly always go with one
 verdict.  Every other URL is looked up in an inverted index from tokens to these mined
 rules, and the most confident rule whose tokens it has all decides.
+
+Tokens that no example tells apart, such as the words of one long path, are mined as one:
+a rule holds for each of them alike, and their combinations need not be listed.
 """
 
 from __future__ import annotations
@@ -64,6 +67,28 @@ def deciding_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
     return F.array_max(F.array(*fits))
 
 
+def token_classes(examples: DataFrame) -> DataFrame:
+    """``(token, class)``: tokens that occur in the same rows of ``examples(tokens)`` share a class.
+
+    A class is named by its first token.
+    """
+    row = F.xxhash64(F.array_sort("tokens"))
+    return (
+        examples.select("tokens").distinct().select(row.alias("a"), F.hash("tokens").alias("b"), F.explode("tokens").alias("token"))
+        .groupBy("token").agg(F.count("*").alias("n"), F.bit_xor("a").alias("a"), F.bit_xor(F.xxhash64("a", "b")).alias("b"))
+        .groupBy("n", "a", "b").agg(F.collect_list("token").alias("tokens"))
+        .select(F.explode("tokens").alias("token"), F.array_min("tokens").alias("class"))
+    )
+
+
+def in_classes(rows: DataFrame, classes: DataFrame) -> DataFrame:
+    """``rows`` with their distinct classes in place of ``tokens``; unknown tokens are left out."""
+    keys = [c for c in rows.columns if c != "tokens"]
+    return (rows.withColumn("token", F.explode("tokens")).drop("tokens")
+            .join(broadcast_if_small(classes, 1_000_000), "token")
+            .groupBy(*keys).agg(F.collect_set("class").alias("tokens")))
+
+
 def _frequent(examples: DataFrame, support: float) -> DataFrame:
     """``(tokens, verdict, own, support)``: combinations in enough of one verdict's ``own`` examples."""
     sizes = {r["verdict"]: r["count"] for r in examples.groupBy("verdict").count().collect()}
@@ -136,14 +161,18 @@ def judge_urls(
               .withColumn("given", deciding_rule(F.col("host"), F.col("path"), rules)))
     parsed = stored(parsed, "urls")
     tokens = url_tokens(F.col("host"), F.col("path")).alias("tokens")
-    examples = parsed.where("given IS NOT NULL").select(tokens, F.col("given.verdict").alias("verdict"))
+    decided = parsed.where("given IS NOT NULL").groupBy("host", "path", "given.verdict").count().select(
+        "host", "path", "verdict", "count", tokens)
+    classes = stored(token_classes(decided), "url-token-classes")
+    examples = stored(in_classes(decided, classes).select(
+        "tokens", "verdict", F.explode(F.sequence(F.lit(1).cast("long"), "count"))).drop("col"), "url-examples")
     mined = stored(mine_rules(examples, support, confidence), "url-rules")
 
     index = mined.select(F.explode("tokens").alias("token"), F.col("tokens").alias("all"),
                          F.size("tokens").alias("n"), "verdict", "confidence", "support")
-    open_urls = parsed.where("given IS NULL").select("host", "path").distinct()
+    open_urls = parsed.where("given IS NULL").select("host", "path").distinct().select("host", "path", tokens)
     found = (
-        open_urls.select("host", "path", F.explode(tokens).alias("token"))
+        in_classes(open_urls, classes).select("host", "path", F.explode("tokens").alias("token"))
         .join(broadcast_if_small(index, 100_000), "token")
         .groupBy("host", "path", "all", "n", "verdict", "confidence", "support").count()
         .where("count = n")

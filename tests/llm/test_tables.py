@@ -1,5 +1,7 @@
 """Mixing, licences, URL rules and neighbours on small made-up tables."""
 
+from itertools import combinations
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -7,7 +9,7 @@ from pyspark.sql import functions as F
 from playlens.llm.licences import known_templates, scan_licences
 from playlens.llm.mixing import mix_sources, mixed_documents
 from playlens.llm.neighbours import nearest_neighbours
-from playlens.llm.url_rules import Rule, judge_urls
+from playlens.llm.url_rules import Rule, judge_urls, mine_rules, token_classes
 
 
 def test_mix_takes_each_sources_share(spark):
@@ -76,6 +78,40 @@ def test_rare_verdicts_have_mined_rules(spark):
     assert (got.rule, got.verdict) == (None, "block")  # blocked are 0.4 % of the examples, all with "ads"
 
 
+def test_mined_rules_equal_brute_force(spark):
+    chance = np.random.default_rng(3)
+    rows = []
+    for _ in range(150):
+        tokens = {t for t in "abcdef" if chance.random() < 0.4} | {"x"}
+        tokens |= {"y", "z"} & ({"y", "z"} if "a" in tokens else set())  # never apart from "a"
+        rows.append((sorted(tokens), "block" if {"a", "b"} <= tokens or "c" in tokens and chance.random() < 0.95 else "allow"))
+    examples = spark.createDataFrame(rows, "tokens ARRAY<STRING>, verdict STRING")
+    known = {frozenset(r.tokens): r["class"] for r in token_classes(examples).groupBy("class").agg(
+        F.collect_list("token").alias("tokens")).collect()}
+    assert known == {frozenset("ayz"): "a", **{frozenset(t): t for t in "bcdefx"}}
+
+    expected = {}
+    for n in range(1, 10):
+        for some in combinations("abcdefxyz", n):
+            for verdict in ("allow", "block"):
+                of_all = [v for tokens, v in rows if set(some) <= set(tokens)]
+                own, size = of_all.count(verdict), sum(v == verdict for _, v in rows)
+                if own >= max(2, 0.05 * size) and own >= 0.9 * len(of_all) and not any(
+                        v == verdict and part < set(some) and c >= own / len(of_all) for (part, v), c in expected.items()):
+                    expected[frozenset(some), verdict] = own / len(of_all)
+    got = {(frozenset(r.tokens), r.verdict): r.confidence for r in mine_rules(examples, 0.05).collect()}
+    assert got == pytest.approx(expected)
+
+
+def test_long_equal_paths_are_mined_as_one(spark):
+    long_path = "/".join(f"word{i}" for i in range(40))
+    rows = [(i, f"http://bad.org/{long_path}") for i in range(6)] + [(10 + i, f"http://x{i}.com/a") for i in range(60)]
+    rows += [(100, "http://new.net/word7/other"), (101, "http://new.net/word/other")]
+    pages = spark.createDataFrame(rows, "page_id BIGINT, url STRING")
+    got = judge_urls(pages, [Rule("com", "/", "allow"), Rule("bad.org", "/", "block")]).where("page_id >= 100")
+    assert {r.page_id: r.verdict for r in got.collect()} == {100: "block", 101: "allow"}
+
+
 @pytest.mark.parametrize("longest", [None, 1e4, 1e7])
 def test_neighbours_reach_high_recall_and_find_copies(spark, longest):
     chance = np.random.default_rng(4)
