@@ -3,8 +3,9 @@
 Every job reads a landing folder (see :mod:`playlens.streaming.landing`),
 keeps its progress in ``checkpoint_dir`` and writes under ``out_dir``:
 
-* append-only results (typed plays with their quarantine, resolved ratings) go
-  to Spark's Parquet file sink, whose commit log makes them exactly-once;
+* typed plays with their quarantine go to Spark's Parquet file sink, whose commit
+  log makes them exactly-once;
+* resolved ratings are written batch by batch, each against the alias map of its time;
 * running results (per-file audit rows, per-user totals, histogram deltas,
   summary rows) are kept in Spark's state store and each micro-batch writes its
   changed rows to ``out_dir/batch_id=N``, overwriting that folder when a batch
@@ -17,6 +18,8 @@ By default a run processes what has landed and stops (``availableNow``);
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,7 +60,9 @@ def read_batches(spark: SparkSession, out_dir: str, schema: str) -> DataFrame:
     full = f"{schema}, batch_id BIGINT"
     try:
         return spark.read.schema(full).parquet(out_dir)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], full)
 
 
@@ -146,7 +151,9 @@ _TEXT_INGEST_SCHEMA = ("file_name STRING, line_no BIGINT, user_id INT, artist_id
 def _text_ingest_rows(spark: SparkSession, out_dir: str) -> DataFrame:
     try:
         stored = spark.read.schema(_TEXT_INGEST_SCHEMA).parquet(out_dir)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         stored = spark.createDataFrame([], _TEXT_INGEST_SCHEMA)
     # A replayed micro-batch appends its rows again; keep one copy per line.
     return stored.dropDuplicates(["batch_id", "file_name", "line_no"])
@@ -167,29 +174,31 @@ def stored_text_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
 # Resolved ratings ---------------------------------------------------------------------
 
 def start_resolved_ratings(
-    spark: SparkSession, landing_dir: str, alias_map: DataFrame, out_dir: str, checkpoint_dir: str,
+    spark: SparkSession, landing_dir: str, alias_map: Callable[[], DataFrame], out_dir: str, checkpoint_dir: str,
     max_files_per_trigger: int | None = None, continuous: bool = False, interval: str = "1 minute",
 ) -> StreamingQuery:
     """Append training ratings (artist resolved one hop) as play files land.
 
-    ``alias_map`` is a static DataFrame re-read for every micro-batch, so each
-    batch resolves against the current map.
+    ``alias_map`` is called for every micro-batch, so each batch is resolved
+    against the map as it is then; earlier ratings stay as they were written.
     """
-    parsed = parse_play_lines(landed_files(spark, landing_dir, max_files_per_trigger=max_files_per_trigger))
-    plays = parsed.where(F.col("reason").isNull()).select(*PLAY_COLUMNS)
-    ratings = resolve_artist_ids(plays, alias_map).select(
-        "file_name", "line_no", "user_id", "artist_id", F.col("play_count").alias("rating")
-    )
-    writer = (ratings.writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", checkpoint_dir).option("path", out_dir))
+    def write(plays: DataFrame, batch_id: int) -> None:
+        ratings = resolve_artist_ids(plays, alias_map()).select(
+            "file_name", "line_no", "user_id", "artist_id", F.col("play_count").alias("rating"),
+            F.current_timestamp().alias("resolved_at"))
+        ratings.write.mode("append").parquet(f"{out_dir}/batch_id={batch_id}")
+
+    plays = _valid_stream_plays(spark, landing_dir, max_files_per_trigger).select(*PLAY_COLUMNS)
+    writer = plays.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir)
     return start_query(writer, continuous, interval)
 
 
 def stored_stream_ratings(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The resolved ratings committed so far."""
-    return spark.read.schema(
-        "file_name STRING, line_no BIGINT, user_id INT, artist_id INT, rating DOUBLE"
-    ).parquet(out_dir)
+    """The resolved ratings written so far; of a replayed batch, the later attempt's."""
+    rows = read_batches(spark, out_dir, "file_name STRING, line_no BIGINT, user_id INT, artist_id INT, "
+                                        "rating DOUBLE, resolved_at TIMESTAMP")
+    latest = F.max_by(F.struct("user_id", "artist_id", "rating"), F.struct("batch_id", "resolved_at"))
+    return rows.groupBy("file_name", "line_no").agg(latest.alias("r")).select("file_name", "line_no", "r.*")
 
 
 # File audit ---------------------------------------------------------------------------
@@ -274,11 +283,11 @@ def _user_total_functions():
 
 def _histogram_deltas(out_dir: str):
     def write(moves: DataFrame, batch_id: int) -> None:
-        arrivals = moves.select(F.col("new_total").alias("total_plays"), F.lit(1).alias("delta"))
-        departures = moves.where(F.col("old_total").isNotNull()).select(
-            F.col("old_total").alias("total_plays"), F.lit(-1).alias("delta")
-        )
-        deltas = (arrivals.unionByName(departures).groupBy("total_plays")
+        # Both changes of a user come from one reading: a second one would run the state function again.
+        changes = F.inline(F.array(
+            F.struct(F.col("new_total").alias("total_plays"), F.lit(1).alias("delta")),
+            F.struct(F.col("old_total").alias("total_plays"), F.lit(-1).alias("delta"))))
+        deltas = (moves.select(changes).where(F.col("total_plays").isNotNull()).groupBy("total_plays")
                   .agg(F.sum("delta").cast("long").alias("delta")).where(F.col("delta") != 0))
         deltas.write.mode("append").parquet(f"{out_dir}/batch_id={batch_id}")
 

@@ -100,6 +100,40 @@ def test_histogram_moves_users_between_totals(spark):
     assert second == {14.0: 1, 2.0: 1, 7.0: 1, 20.0: 1}
 
 
+def test_a_map_changed_during_a_run_is_used_by_the_next_batch(spark):
+    base = tempfile.mkdtemp(prefix="playlens-stream-")
+    landing, out, ckpt = f"{base}/landing", f"{base}/out", f"{base}/ckpt"
+    os.makedirs(landing)
+    for i in range(3):
+        _land(landing, i)
+    maps = iter([{10: 90, 12: 91}, {12: 92}, {12: 93, 15: 94}])
+
+    def alias_map():
+        return spark.createDataFrame(list(next(maps).items()), "alias_id INT, canonical_id INT")
+
+    run_until_caught_up(P.start_resolved_ratings(spark, landing, alias_map, out, ckpt, max_files_per_trigger=1))
+    got = sorted((r.file_name[-5:], r.line_no, r.artist_id) for r in P.stored_stream_ratings(spark, out).collect())
+    assert got == [("a.txt", 1, 90), ("a.txt", 2, 11), ("a.txt", 3, 90), ("a.txt", 5, 90), ("b.txt", 1, 93),
+                   ("b.txt", 2, 13), ("b.txt", 3, 94), ("c.txt", 1, 92), ("c.txt", 2, 13), ("c.txt", 4, 14)]
+
+
+def test_histogram_reads_each_state_change_once(spark):
+    out = tempfile.mkdtemp(prefix="playlens-histogram-") + "/out"
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    schema = "user_id INT, old_total DOUBLE, new_total DOUBLE"
+    moves = spark.createDataFrame([(1, None, 5.0), (2, 5.0, 7.0), (3, 1.0, 1.0)], schema).mapInPandas(counted, schema)
+    P._histogram_deltas(out)(moves, 0)
+    assert read.value == 3
+    deltas = {r.total_plays: r.delta for r in spark.read.parquet(out).collect()}
+    assert deltas == {7.0: 1}
+
+
 def test_a_replayed_micro_batch_changes_nothing(spark):
     out = tempfile.mkdtemp(prefix="playlens-replay-") + "/out"
     write = P.batch_writer(out)
