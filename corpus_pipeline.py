@@ -1,8 +1,13 @@
 """From raw documents to encoded training text, in five stages.
 
 Toxic documents go, then exact and near copies; the sources are mixed to their target
-weights, and what the mix takes is encoded.  Each stage is a function of
-``(spark, docs, root)``; its result is written before the next stage reads it.
+weights, and what the mix takes is encoded, with the text as it decodes again.  Each
+stage is a function of ``(spark, docs, root)``; its result is written before the next
+stage reads it.
+
+Null texts count as empty: they are never toxic, and one of them stays.  Columns besides
+``doc_id``, ``text`` and ``source`` pass through all stages but the last, whatever their
+names.  Without documents the result is empty; without labels nothing is toxic.
 """
 
 from __future__ import annotations
@@ -35,8 +40,8 @@ def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The token ids of every document."""
-    return bpe.encode_documents(docs)
+    """The token ids of every document, and the text that they decode to."""
+    return bpe.decode_documents(bpe.encode_documents(docs))
 
 
 STAGES = [

@@ -23,6 +23,7 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StringType, StructField, StructType
 
 # Words kept in each Python worker with their ids; the memory is emptied when full.
 KNOWN_WORDS = 400_000
@@ -199,14 +200,19 @@ def encode_documents(docs: DataFrame, vocabulary: str | None = None) -> DataFram
 
 
 def decode_documents(encoded: DataFrame, vocabulary: str | None = None) -> DataFrame:
-    """``(doc_id, text)`` for every row of ``encoded(doc_id, ids)``; null ids give an empty text."""
+    """``encoded`` with the decoded ``text`` of its column ``ids``; null ids give an empty text.
+
+    A column ``text`` that is there already is replaced.
+    """
     path = vocabulary_path(vocabulary)
+    encoded = encoded.drop("text")
+    at = encoded.columns.index("ids")
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = tokenizer(path)
         for batch in batches:
-            texts = [bpe.decode(np.array(ids.as_py() or [], np.int64)) for ids in batch.column("ids")]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(texts, pa.string())],
-                                             ["doc_id", "text"])
+            texts = [bpe.decode(np.array(ids.as_py() or [], np.int64)) for ids in batch.column(at)]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())],
+                                             [*batch.schema.names, "text"])
 
-    return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id BIGINT, text STRING")
+    return encoded.mapInArrow(decode, StructType([*encoded.schema, StructField("text", StringType())]))

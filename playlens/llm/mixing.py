@@ -9,20 +9,27 @@ document keeps its expected share.
 
 Pairing runs as a reduction tree: documents of similar size meet in blocks of about
 ``BLOCK``, each block ends with one undecided document, and those meet again one
-level up, until one is left per source.  Only built-in functions are used, and chance
+level up, until one is left per source.  A source's largest documents are rounded first; the
+words by which they miss their share are spread over the smaller ones, which are rounded
+next, so the source still comes near its target.  Only built-in functions are used, and chance
 comes from hashes of the documents' ids, so reruns agree.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playlens.llm.storage import free_name, stored
+from playlens.operators.sizing import broadcast_if_small
 
 WEIGHTS = (1, 2, 3)
 MOST_COPIES = 3
 BLOCK = 64
+# Documents with more than these shares of their source's words are rounded before smaller ones.
+LARGE = (0.05, 0.005)
 
 
 def word_count(text: Column) -> Column:
@@ -92,7 +99,7 @@ def _one_level(units: DataFrame, level: int, seed: int) -> DataFrame:
     units = units.withColumn("band", band)
     counts = units.groupBy("place", "band").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     blocks = (
-        units.join(counts, ["place", "band"])
+        units.join(broadcast_if_small(counts), ["place", "band"])
         .withColumn("block", F.pmod(F.xxhash64("doc_id", "size", F.lit(seed), F.lit(-1 - level)), F.col("blocks")))
         .groupBy("place", "band", "block")
         .agg(F.array_sort(F.collect_list(F.struct(
@@ -153,14 +160,36 @@ def mix_sources(
     targets = stored(source_targets(sizes, weights, most_copies), "mixing-targets")
     wanted = F.coalesce(F.least(F.col("target") / F.nullif("source_size", F.lit(0)), F.lit(float(most_copies))),
                         F.lit(0.0))
-    copies = targets.select("place", "source", "source_size", "target", F.floor(wanted).alias("whole"),
-                            (wanted - F.floor(wanted)).alias("fraction"))
-    units = (sizes.join(copies.withColumnRenamed("source", "s"), F.col("source").eqNullSafe(F.col("s")))
-             .select("place", "doc_id", "size", "fraction"))
+    sources = broadcast_if_small(targets.select(
+        F.col("source").alias("s"), "place", "source_size", "target", wanted.alias("wanted")))
+    units = sizes.join(sources, F.col("source").eqNullSafe(F.col("s"))).select(
+        "place", "doc_id", "size", "source_size", "target", "wanted")
+    rounded = []
+    for share in LARGE:
+        is_large = F.col("size") > share * F.col("source_size")
+        rounded.append(stored(_rounded_copies(units.where(is_large), seed), "mixing-large"))
+        # Spread over the others, as far as their copies can go.
+        missed = rounded[-1].groupBy("place").agg(
+            F.sum(F.col("size") * (F.col("wanted") - F.col("copies"))).alias("missed"))
+        left = units.where(~is_large)
+        room = left.groupBy("place").agg(F.sum("size").alias("room")).where("room > 0")
+        moved = F.col("wanted") + F.coalesce(F.col("missed") / F.col("room"), F.lit(0.0))
+        units = (left.join(broadcast_if_small(missed.join(room, "place")), "place", "left")
+                 .withColumn("wanted", F.greatest(F.lit(0.0), F.least(F.lit(float(most_copies)), moved)))
+                 .select(units.columns))
+    return reduce(DataFrame.union, [*rounded, _rounded_copies(units, seed)]).select(
+        "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies")
+
+
+def _rounded_copies(units: DataFrame, seed: int) -> DataFrame:
+    """``units`` with ``copies``: each place's equal ``wanted`` copies a document, rounded up or down."""
+    whole = F.floor("wanted")
+    places = broadcast_if_small(units.select("place", "source_size", "target", "wanted").distinct())
     return (
-        round_fractions(units, seed).join(copies, "place")
-        .withColumn("copies", F.col("whole") + F.col("picked").cast("long"))
-        .select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies")
+        round_fractions(units.select("place", "doc_id", "size", (F.col("wanted") - whole).alias("fraction")), seed)
+        .join(places, "place")
+        .select("place", "doc_id", "size", "source_size", "target", "wanted",
+                (whole + F.col("picked").cast("long")).alias("copies"))
     )
 
 

@@ -28,6 +28,18 @@ def test_mix_takes_each_sources_share(spark):
     assert mix_sources(docs.limit(0)).count() == 0
 
 
+def test_sources_with_a_few_long_documents_come_near_their_targets(spark):
+    chance = np.random.default_rng(1)
+    sizes = np.minimum(chance.lognormal(4, 1.5, 600).astype(int) + 1, 6000)
+    rows = [(i, "w " * int(n), "abcdef"[i % 6]) for i, n in enumerate(sizes)]
+    docs = spark.createDataFrame(rows, "doc_id BIGINT, text STRING, source STRING")
+    by_source = mix_sources(docs).join(docs, "doc_id").groupBy("source").agg(
+        F.max("target").alias("target"), F.sum("taken").alias("taken"), F.max("copies").alias("most")).collect()
+    assert len(by_source) == 6
+    for r in by_source:
+        assert abs(r.taken - r.target) <= 0.03 * r.target and r.most <= 3
+
+
 def test_licence_notices(spark):
     text = "Intro line\nreleased under the  MIT license\nSomething else entirely, under the sun."
     docs = spark.createDataFrame([(1, text), (2, None), (3, "MIT"), (4, "")], "doc_id BIGINT, text STRING")
