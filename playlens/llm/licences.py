@@ -54,6 +54,24 @@ def word_pairs(words: Column) -> Column:
         lambda a, b: F.concat_ws(" ", a, b))
 
 
+_SLOTS = """transform(sequence(0, size(wanted) div 16), s ->
+    filter(wanted, w -> pmod(xxhash64(w), size(wanted) div 16 + 1) = s))"""
+# Positions of the text's pairs that the template has.  Its pairs lie in ``slots`` of about 16
+# by hash, so each text pair meets few of them.
+_AT = """filter(sequence(1, size(pairs)), i -> array_contains(
+    slots[cast(pmod(xxhash64(pairs[i - 1]), size(slots)) AS INT)], pairs[i - 1]))"""
+# Beginnings (numbers into ``at``) that are followed by enough of the template's pairs closely enough.
+_BEGINS = """filter(sequence(1, size(at)), k -> k + least - 1 <= size(at)
+    AND at[k + least - 2] - at[k - 1] < most AND (k = 1 OR at[k - 1] > at[k - 2] + 1))"""
+# For each beginning, the ends that are neither too near nor too far.
+_PASSAGES = """transform(begins, k -> transform(
+    filter(sequence(k + least - 1, least(k + most - 1, size(at))),
+           e -> at[e - 1] - at[k - 1] < most AND (e = size(at) OR at[e] > at[e - 1] + 1)),
+    e -> struct(least(e - k + 1, size(wanted)) / (at[e - 1] - at[k - 1] + 1 + size(wanted)) AS likeness,
+                at[e - 1] AS last, at[k - 1] AS first)))"""
+_COMPARED = """transform(passages, p -> struct(p.first, p.last,
+    size(array_distinct(slice(pairs, p.first, p.last - p.first + 1))) AS size,
+    size(array_intersect(slice(pairs, p.first, p.last - p.first + 1), wanted)) AS common))"""
 # Passages of one document, the best first; those that overlap an earlier one go.
 _WITHOUT_OVERLAPS = """aggregate(array_sort(found), slice(found, 1, 0), (kept, f) ->
     if(exists(kept, k -> k.first <= f.last AND f.first <= k.last), kept, array_append(kept, f)))"""
@@ -85,35 +103,30 @@ def scan_licences(
                 F.floor(F.size("template") * high + 1e-9).cast("int").alias("most"))
         .where("size(wanted) > 0")
         .withColumn("least", F.ceil(F.size("wanted") * low - 1e-9).cast("int"))
+        .withColumn("slots", F.expr(_SLOTS))
     )
     pairs = docs.select("doc_id", "text", word_pairs(normalised_words(F.col("text"))).alias("pairs"))
     # No best passage begins or ends with a pair that the template lacks, or next to one that it has.
-    hits = (
+    passages = (
         pairs.join(F.broadcast(wanted), (F.size("pairs") >= F.col("least"))
                    & (F.size(F.array_intersect("pairs", "wanted")) >= F.col("least")))
-        .withColumn("at", F.expr("filter(sequence(1, size(pairs)), i -> array_contains(wanted, pairs[i - 1]))"))
-        .withColumn("ends", F.expr("filter(sequence(1, size(at)), k -> k = size(at) OR at[k] > at[k - 1] + 1)"))
-        .withColumn("begin", F.explode(F.expr(
-            "filter(sequence(1, size(at)), k -> k = 1 OR at[k - 1] > at[k - 2] + 1)")))
-    )
-    passages = (
-        hits.withColumn("first", F.expr("at[begin - 1]"))
-        .withColumn("lasts", F.expr("""transform(
-            filter(ends, e -> e - begin + 1 >= least AND at[e - 1] - first < most),
-            e -> struct(least(e - begin + 1, size(wanted)) / (at[e - 1] - first + 1 + size(wanted)) AS likeness,
-                        at[e - 1] AS place))"""))
+        .withColumn("at", F.expr(_AT))
+        .withColumn("begins", F.expr(_BEGINS))
+        .withColumn("passages", F.expr(_PASSAGES))
         # Notices often stand side by side, so all their ends are tried; a long text's best end will do.
-        .withColumn("last", F.explode(F.expr(
-            f"if(size(wanted) < {NOTICE_PAIRS}, lasts.place, array(array_max(lasts).place))")))
-        .where("last IS NOT NULL")
-        .withColumn("passage", F.expr("array_distinct(slice(pairs, first, last - first + 1))"))
-        .withColumn("common", F.size(F.array_intersect("passage", "wanted")))
-        .withColumn("similarity", 2 * F.col("common") / (F.size("passage") + F.size("wanted")))
+        .withColumn("passages", F.when(F.size("wanted") < NOTICE_PAIRS, F.flatten("passages"))
+                    .otherwise(F.expr("filter(transform(passages, p -> array_max(p)), p -> p IS NOT NULL)")))
+        .withColumn("passage", F.expr(_COMPARED))
+        # A plain explode would have its input worked out once more, as a condition of the join above.
+        .select("doc_id", "text", "licence", F.size("wanted").alias("wanted"),
+                F.explode_outer("passage").alias("passage"))
+        .select("doc_id", "text", "licence", "wanted", "passage.*")
+        .withColumn("similarity", 2 * F.col("common") / (F.col("size") + F.col("wanted")))
         .where(F.col("similarity") >= threshold)
     )
     return (
         passages.groupBy("doc_id", "text")
-        .agg(F.collect_set(F.struct((F.size("wanted") < NOTICE_PAIRS).alias("notice"),
+        .agg(F.collect_set(F.struct((F.col("wanted") < NOTICE_PAIRS).alias("notice"),
                                     (-F.col("similarity")).alias("unlike"), (-F.col("common")).alias("less"),
                                     "licence", "first", "last")).alias("found"))
         .withColumn("lines", F.split("text", "\n"))
