@@ -1,16 +1,17 @@
 """Scoring texts with a Katz back-off language model learnt from the same corpus.
 
-The model is a bigram model.  A word pair seen in training has its count, discounted by
-Good-Turing, over its first word's count; an unseen pair backs off to the second word's
-own discounted probability, times a weight that makes each context's probabilities sum
-to one; an unseen word has what discounting left over.
-
-Almost every second word pair of a corpus is new, so a row per pair would be many times
-the text.  Documents are therefore packed into chunks of about a million words, and chunks
+The model knows runs of up to ``order`` words, three by default.  A run seen in training
+has its count, discounted by Good-Turing, over that of the words before its last one, its
+context.  An unseen run backs off to the run without its first word, times a weight that
+makes each context's probabilities sum to one, and so on down to single words; an unseen
+word has what discounting left over.
+
+Most runs of three words in a corpus are new, so a row per run would be many times the
+text.  Documents are therefore packed into chunks of about a million words, and chunks
 talk to parts of the model in *exchanges*: each chunk sends every part one row with its
-sorted word or pair hashes and what it knows of them; the part adds up what all chunks
+sorted hashes of words, runs or contexts and what it knows of them; the part adds up what all chunks
 sent, stores that as its part of the model table, and answers each chunk with one row of
-values in the order asked.  A very frequent word or pair costs one entry per chunk.
+values in the order asked.  A very frequent word or run costs one entry per chunk.
 """
 
 from __future__ import annotations
@@ -127,14 +128,36 @@ class Chunk:
         self.ends = np.array(row["ends"], np.int64)
         self.begins = np.append(0, self.ends[:-1])
         self.in_training = np.repeat(np.array(row["training"], bool), self.ends - self.begins)
-        self.contexts = np.roll(self.tokens, 1)
-        self.contexts[self.begins] = np.searchsorted(self.words, END)
+        self.runs = [self.words[self.tokens]]  # by length less one: the hash of the run that ends at each token
+        self.before = []  # likewise, the hash of its context
+        self.start = END  # stands for the context of a text's first word
+
+    def _extend(self, length: int) -> None:
+        while len(self.runs) < length:
+            context = np.roll(self.runs[-1], 1)
+            context[self.begins] = self.start
+            self.before.append(context)
+            self.runs.append(_joined(context, self.runs[0]))
+            self.start = _joined(np.array([self.start]), np.array([END]))[0]
+
+    def ngrams(self, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Sorted distinct runs of ``length`` words, each one's first place, and the run that ends at every token."""
+        self._extend(length)
+        return np.unique(_short(self.runs[length - 1]), return_index=True, return_inverse=True)
+
+    def contexts(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """Sorted distinct contexts of runs of ``length`` words, and the context of every token."""
+        self._extend(length)
+        return np.unique(_short(self.before[length - 2]), return_inverse=True)
+
+
+def _joined(context: np.ndarray, word: np.ndarray) -> np.ndarray:
+    return mix(context * np.uint64(0x9E3779B97F4A7C15) + word)
+
 
-    def pairs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Sorted distinct pair hashes, each one's first place, and the pair of every token."""
-        keys = mix(self.words[self.contexts] * np.uint64(0x9E3779B97F4A7C15) + self.words[self.tokens])
-        # 56 bits keep chance collisions rare and save space.
-        return np.unique(keys & ~np.uint64(255), return_index=True, return_inverse=True)
+def _short(hashes: np.ndarray) -> np.ndarray:
+    """56 bits keep chance collisions rare and save space."""
+    return hashes & ~np.uint64(255)
 
 
 def _questions(chunk: int, keys: np.ndarray, values: list[np.ndarray], parts: int) -> pa.RecordBatch:
@@ -152,8 +175,8 @@ def _questions(chunk: int, keys: np.ndarray, values: list[np.ndarray], parts: in
 _QUESTIONS = "part INT, chunk BIGINT, keys BINARY, vals ARRAY<BINARY>"
 
 
-def _exchange(questions: DataFrame, kinds: list[type], answer: Callable, job: str) -> DataFrame:
-    """Add up ``vals`` by key in every part; the sums (no chunk) and each chunk's answers, stored.
+def _exchange(questions: DataFrame, kinds: list[type], answer: Callable, job: str) -> tuple[DataFrame, DataFrame]:
+    """Add up ``vals`` by key in every part.  Returns the sums, and the answers by chunk in column ``job``.
 
     ``answer(sums, sent, group)`` gets the sums by key, what was sent, and each sent
     entry's key number; it returns the values to store by key, and those to send back
@@ -182,29 +205,20 @@ def _exchange(questions: DataFrame, kinds: list[type], answer: Callable, job: st
             "stats": pa.array([stats] + [None] * n, pa.list_(pa.int64())),
         })
 
-    return stored(questions.groupBy("part").applyInArrow(add_up, f"{_QUESTIONS}, stats ARRAY<BIGINT>"), job)
+    both = stored(questions.groupBy("part").applyInArrow(add_up, f"{_QUESTIONS}, stats ARRAY<BIGINT>"), job)
+    answers = both.where("chunk IS NOT NULL").groupBy("chunk").agg(
+        F.array_sort(F.collect_list(F.struct("part", "vals"))).alias(job))
+    return both.where("chunk IS NULL"), stored_in_buckets(answers, job, "chunk")
 
 
-def _stats(exchanged: DataFrame) -> list[int]:
+def _stats(sums: DataFrame) -> list[int]:
     """Counts of counts, distinct entries and their total, over all parts."""
-    row = exchanged.where("chunk IS NULL").agg(
-        *[F.sum(F.col("stats")[i]) for i in range(MOST_DISCOUNTED + 3)]).first()
+    row = sums.agg(*[F.sum(F.col("stats")[i]) for i in range(MOST_DISCOUNTED + 3)]).first()
     return [int(v or 0) for v in row]
 
 
-def _with_answers(chunks: DataFrame, *exchanged: DataFrame) -> DataFrame:
-    """Chunks with their answers of each exchange, as columns ``of0``, ``of1`` and so on."""
-    rows = exchanged[0].sparkSession.createDataFrame([], "chunk BIGINT, exchange INT, part INT, vals ARRAY<BINARY>")
-    for i, e in enumerate(exchanged):
-        rows = rows.union(e.where("chunk IS NOT NULL").select("chunk", F.lit(i), "part", "vals"))
-    answers = rows.groupBy("chunk").agg(
-        F.array_sort(F.collect_list(F.struct("exchange", "part", "vals"))).alias("answers"))
-    return chunks.join(answers.hint("merge"), "chunk")
-
-
-def _answers(row: dict, exchange: int, kinds: list[type]) -> list[np.ndarray]:
-    own = [a["vals"] for a in row["answers"] if a["exchange"] == exchange]
-    return [np.concatenate([unpack_values(vals[i], kind) for vals in own]) for i, kind in enumerate(kinds)]
+def _answers(row: dict, job: str, kinds: list[type]) -> list[np.ndarray]:
+    return [np.concatenate([unpack_values(a["vals"][i], kind) for a in row[job]]) for i, kind in enumerate(kinds)]
 
 
 @dataclass
@@ -226,10 +240,30 @@ class WordModel:
         return np.where(counts > 0, self.discounts(counts) * counts / self.total, self.unseen)
 
 
-def katz_scores(docs: DataFrame, training: Column) -> DataFrame:
+@dataclass
+class KatzModel:
+    """What every chunk needs to work out its tokens' probabilities from the answers it got."""
+
+    of_word: WordModel
+    discounts: list[Discounts]  # of runs of two words, of three, and so on
+
+    def chances(self, chunk: Chunk, longest: int) -> np.ndarray:
+        """The probability of every token after up to ``longest - 1`` words."""
+        if longest == 1:
+            return self.of_word(_answers(chunk.row, "katz_words", [np.int64])[0])[chunk.tokens]
+        seen, = _answers(chunk.row, f"katz_ngrams_{longest}", [np.int64])
+        seen = (seen // 2)[chunk.ngrams(longest)[2]]
+        whole, weight = _answers(chunk.row, f"katz_contexts_{longest}", [np.int64, float])
+        context = chunk.contexts(longest)[1]
+        return np.where(seen > 0, self.discounts[longest - 2](seen) * seen / whole[context],
+                        weight[context] * self.chances(chunk, longest - 1))
+
+
+def katz_scores(docs: DataFrame, training: Column, order: int = 3) -> DataFrame:
     """Score every row of ``docs(doc_id, text)``, learning from the rows where ``training`` holds.
 
-    Words are lower-cased in A-Z; every text ends in one more token, its end.  Returns
+    Words are lower-cased in A-Z; every text ends in one more token, its end.  A word's
+    probability depends on up to ``order - 1`` words before it.  Returns
     ``(doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score)``:
     ``n_known`` tokens occur in training texts, which hold ``train_tokens`` tokens;
     ``base_score`` and ``score`` are log10 probabilities of the text, by single words
@@ -243,81 +277,85 @@ def katz_scores(docs: DataFrame, training: Column) -> DataFrame:
     tokens = chunks.agg(F.sum("n_tokens")).first()[0] or 0
     parts = -(-tokens // PART_ENTRIES) or 1
 
-    def ask_words(batches):
-        for batch in batches:
-            for row in batch.to_pylist():
-                c = Chunk(row)
-                counts = np.bincount(c.tokens[c.in_training], minlength=len(c.words))
-                yield _questions(row["chunk"], c.words, [counts], parts)
+    def asked(known: DataFrame, question: Callable) -> DataFrame:
+        """The questions of all chunks; ``question(chunk)`` gives sorted keys and lists of values."""
+        def ask(batches):
+            for batch in batches:
+                for row in batch.to_pylist():
+                    yield _questions(row["chunk"], *question(Chunk(row)), parts)
+
+        return known.mapInArrow(ask, _QUESTIONS)
+
+    def count_words(c):
+        return c.words, [np.bincount(c.tokens[c.in_training], minlength=len(c.words))]
+
+    words, answers = _exchange(asked(chunks, count_words), [np.int64],
+                               lambda sums, sent, group: (sums, [sums[0][group]]), "katz_words")
+    *word_stats, n_distinct, n_train = _stats(words)
+    n_train = n_train or 1
+    model = KatzModel(WordModel.of([*word_stats, n_distinct, n_train]), [])
+    known = chunks.join(answers.hint("merge"), "chunk")
+    for length in range(2, order + 1):
+        known = _learn_runs(chunks, known, asked, model, length)
 
-    def ask_pairs(batches):
+    def score(batches):
         for batch in batches:
             for row in batch.to_pylist():
                 c = Chunk(row)
-                keys, _, pair = c.pairs()
-                yield _questions(row["chunk"], keys, [np.bincount(pair[c.in_training], minlength=len(keys))], parts)
+                counts = _answers(row, "katz_words", [np.int64])[0][c.tokens]
+                base = np.log10((counts + 0.5) / (n_train + 0.5 * (n_distinct + 1)))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(row["doc_ids"], pa.int64()), pa.array([not t for t in row["training"]], pa.bool_()),
+                     pa.array(c.ends - c.begins), pa.array(np.add.reduceat((counts > 0).astype(np.int64), c.begins)),
+                     pa.array(np.full(len(c.ends), n_train)), pa.array(np.add.reduceat(base, c.begins)),
+                     pa.array(np.add.reduceat(np.log10(model.chances(c, order)), c.begins))],
+                    ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+
+    return known.mapInArrow(
+        score, "doc_id BIGINT, held_out BOOLEAN, n_tokens BIGINT, n_known BIGINT, train_tokens BIGINT, "
+               "base_score DOUBLE, score DOUBLE")
+
+
+def _learn_runs(chunks: DataFrame, known: DataFrame, asked: Callable, model: KatzModel, length: int) -> DataFrame:
+    """Add runs of ``length`` words to ``model``; ``known`` with each chunk's answers about them."""
+    def count_runs(c):
+        keys, _, run = c.ngrams(length)
+        return keys, [np.bincount(run[c.in_training], minlength=len(keys))]
 
     def one_owner(sums, sent, group):
-        """The sum, doubled, plus one for the first chunk that counted the pair."""
+        """The sum, doubled, plus one for the first chunk that counted the run."""
         counted = np.flatnonzero(sent[0])
         _, first = np.unique(group[counted], return_index=True)
         back = sums[0][group] * 2
         back[counted[first]] += 1
         return sums, [back]
 
-    words = _exchange(chunks.mapInArrow(ask_words, _QUESTIONS), [np.int64],
-                      lambda sums, sent, group: (sums, [sums[0][group]]), "katz-words")
-    pairs = _exchange(chunks.mapInArrow(ask_pairs, _QUESTIONS), [np.int64], one_owner, "katz-pairs")
-    word_stats = _stats(words)
-    if not word_stats[-1]:
-        word_stats[-1] = 1
-    of_word, of_pair = WordModel.of(word_stats), Discounts.of(_stats(pairs)[: MOST_DISCOUNTED + 1])
-    n_train, n_distinct = _stats(words)[-1], word_stats[-2]
-
-    def ask_contexts(batches):
-        """What each context's pairs add up to, each pair told by its owner alone."""
-        for batch in batches:
-            for row in batch.to_pylist():
-                c = Chunk(row)
-                word_counts, = _answers(row, 0, [np.int64])
-                answer, = _answers(row, 1, [np.int64])
-                own = answer % 2 == 1
-                _, first, _ = c.pairs()
-                counts, at = answer[own] // 2, first[own]
-                context, n = c.contexts[at], len(c.words)
-                yield _questions(row["chunk"], c.words, [
-                    np.bincount(context, counts, n).astype(np.int64),
-                    np.bincount(context, (1 - of_pair(counts)) * counts, n).astype(float),
-                    np.bincount(context, of_word(word_counts[c.tokens[at]]), n).astype(float)], parts)
+    runs, answers = _exchange(asked(chunks, count_runs), [np.int64], one_owner, f"katz_ngrams_{length}")
+    discounts = Discounts.of(_stats(runs)[: MOST_DISCOUNTED + 1])
+    known = known.join(answers.hint("merge"), "chunk")
+
+    def follow_contexts(c):
+        """What each context's runs add up to, each run told by its owner alone."""
+        answer, = _answers(c.row, f"katz_ngrams_{length}", [np.int64])
+        own = answer % 2 == 1
+        counts, at = answer[own] // 2, c.ngrams(length)[1][own]
+        keys, context = c.contexts(length)
+        context, n = context[at], len(keys)
+        return keys, [np.bincount(context, counts, n).astype(np.int64),
+                      np.bincount(context, (1 - discounts(counts)) * counts, n).astype(float),
+                      np.bincount(context, model.chances(c, length - 1)[at], n).astype(float)]
+
+    unseen = model.of_word.unseen
 
     def weights(sums, sent, group):
-        """Each context's total, and the weight of its unseen words."""
-        total, left, followers = sums[0].astype(float), sums[1], sums[2]
+        """Each context's total, and the weight of the words unseen after it."""
+        total, left, followers = sums
         whole = np.where(left > 0, total, total + 1)  # as for single words
         left = np.where(left > 0, left, 1.0)
-        weight = np.where(total > 0, left / whole / np.maximum(1 - followers, of_word.unseen), 1.0)
+        weight = np.where(total > 0, left / whole / np.maximum(1 - followers, unseen), 1.0)
         return [whole, weight], [whole[group], weight[group]]
 
-    contexts = _exchange(_with_answers(chunks, words, pairs).mapInArrow(ask_contexts, _QUESTIONS),
-                         [np.int64, float, float], weights, "katz-contexts")
-
-    def score(batches):
-        for batch in batches:
-            for row in batch.to_pylist():
-                c = Chunk(row)
-                counts = _answers(row, 0, [np.int64])[0][c.tokens]
-                pair_counts = (_answers(row, 1, [np.int64])[0] // 2)[c.pairs()[2]]
-                total, weight = (v[c.contexts] for v in _answers(row, 2, [float, float]))
-                chance = np.where(pair_counts > 0, of_pair(pair_counts) * pair_counts / total,
-                                  weight * of_word(counts))
-                base = np.log10((counts + 0.5) / (n_train + 0.5 * (n_distinct + 1)))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(row["doc_ids"], pa.int64()), pa.array([not t for t in row["training"]], pa.bool_()),
-                     pa.array(c.ends - c.begins), pa.array(np.add.reduceat((counts > 0).astype(np.int64), c.begins)),
-                     pa.array(np.full(len(c.ends), n_train)), pa.array(np.add.reduceat(base, c.begins)),
-                     pa.array(np.add.reduceat(np.log10(chance), c.begins))],
-                    ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
-
-    return _with_answers(chunks, words, pairs, contexts).mapInArrow(
-        score, "doc_id BIGINT, held_out BOOLEAN, n_tokens BIGINT, n_known BIGINT, train_tokens BIGINT, "
-               "base_score DOUBLE, score DOUBLE")
+    _, answers = _exchange(asked(known, follow_contexts), [np.int64, float, float], weights,
+                           f"katz_contexts_{length}")
+    model.discounts.append(discounts)
+    return known.join(answers.hint("merge"), "chunk")
