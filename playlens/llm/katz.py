@@ -292,8 +292,7 @@ def katz_scores(docs: DataFrame, training: Column, order: int = 3) -> DataFrame:
     words, answers = _exchange(asked(chunks, count_words), [np.int64],
                                lambda sums, sent, group: (sums, [sums[0][group]]), "katz_words")
     *word_stats, n_distinct, n_train = _stats(words)
-    n_train = n_train or 1
-    model = KatzModel(WordModel.of([*word_stats, n_distinct, n_train]), [])
+    model = KatzModel(WordModel.of([*word_stats, n_distinct, n_train or 1]), [])
     known = chunks.join(answers.hint("merge"), "chunk")
     for length in range(2, order + 1):
         known = _learn_runs(chunks, known, asked, model, length)

@@ -75,3 +75,10 @@ def test_scores_equal_a_plain_recursive_model(spark, order):
     vocabulary = [*(run[0] for run in model.runs[1]), "unseen"]
     for context in [(END,) * (order - 1), ("w0",) * (order - 1), ("w7", "w3", "unseen")[: order - 1]]:
         assert math.isclose(sum(model.chance((*context, w)) for w in vocabulary), 1)
+
+
+def test_nothing_to_learn_from(spark):
+    docs = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id BIGINT, text STRING")
+    got = katz_scores(docs, F.lit(False)).orderBy("doc_id").collect()
+    assert [(r.n_tokens, r.n_known, r.train_tokens, r.base_score) for r in got] == [(3, 0, 0, 0), (1, 0, 0, 0)]
+    assert math.isclose(got[0].score, 3 * got[1].score)
