@@ -2,9 +2,10 @@
 
 A passage is compared with a template by the Dice coefficient of their sets of word pairs
 (twice the common pairs over both sets' sizes).  Passages run across line ends, and may
-begin and end within lines.  To reach the threshold, a passage must have a certain number
-of the template's pairs and must not be too long, so a document meets only the templates
-of which it has enough pairs.  Built-in functions do all the work.
+begin and end within lines.  One pass over a document finds its pairs that any template
+has; only these are compared further.  To reach the threshold, a passage must have a
+certain number of the template's pairs and must not be too long, so a document meets only
+the templates of which it has enough pairs.  Built-in functions do all the work.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ from pyspark.sql import functions as F
 THRESHOLD = 0.8
 # Templates of fewer word pairs are notices; more are headers and texts, which may hold notices.
 NOTICE_PAIRS = 20
+# Slots for the pairs of all templates together; more only make each comparison shorter.
+ALL_SLOTS = 4096
 
 # Notices by which works name their licence, by SPDX identifier.
 NOTICES = {
@@ -54,12 +57,12 @@ def word_pairs(words: Column) -> Column:
         lambda a, b: F.concat_ws(" ", a, b))
 
 
+# A template's pairs dealt by hash into slots of about 16, so that a text's pair is compared with few of them.
 _SLOTS = """transform(sequence(0, size(wanted) div 16), s ->
     filter(wanted, w -> pmod(xxhash64(w), size(wanted) div 16 + 1) = s))"""
-# Positions of the text's pairs that the template has.  Its pairs lie in ``slots`` of about 16
-# by hash, so each text pair meets few of them.
-_AT = """filter(sequence(1, size(pairs)), i -> array_contains(
-    slots[cast(pmod(xxhash64(pairs[i - 1]), size(slots)) AS INT)], pairs[i - 1]))"""
+# Those of the ``positions`` in a text at which it has a pair of the ``slots``.
+_AT = """filter({positions}, i -> array_contains(
+    {slots}[cast(pmod(xxhash64(pairs[i - 1]), size({slots})) AS INT)], pairs[i - 1]))"""
 # Beginnings (numbers into ``at``) that are followed by enough of the template's pairs closely enough.
 _BEGINS = """filter(sequence(1, size(at)), k -> k + least - 1 <= size(at)
     AND at[k + least - 2] - at[k - 1] < most AND (k = 1 OR at[k - 1] > at[k - 2] + 1))"""
@@ -105,12 +108,27 @@ def scan_licences(
         .withColumn("least", F.ceil(F.size("wanted") * low - 1e-9).cast("int"))
         .withColumn("slots", F.expr(_SLOTS))
     )
-    pairs = docs.select("doc_id", "text", word_pairs(normalised_words(F.col("text"))).alias("pairs"))
+    # One row: the pairs of all templates by slot.
+    slot = F.pmod(F.xxhash64("pair"), F.lit(ALL_SLOTS))
+    every = (
+        spark.range(ALL_SLOTS).join(
+            wanted.select(F.explode("wanted").alias("pair")).distinct()
+            .groupBy(slot.alias("id")).agg(F.collect_list("pair").alias("slot")), "id", "left")
+        .agg(F.array_sort(F.collect_list(F.struct("id", F.coalesce("slot", F.expr("array()")).alias("slot")))).alias("s"))
+        .select(F.col("s.slot").alias("all_slots")))
+    pairs = (
+        docs.select("doc_id", "text", normalised_words(F.col("text")).alias("words"))
+        .select("doc_id", "text", word_pairs(F.col("words")).alias("pairs"))
+        .join(F.broadcast(every))
+        .select("doc_id", "text", "pairs", F.expr(_AT.format(
+            positions="if(size(pairs) > 0, sequence(1, size(pairs)), array())", slots="all_slots")).alias("known"))
+        .withColumn("known_pairs", F.expr("transform(known, i -> pairs[i - 1])"))
+    )
     # No best passage begins or ends with a pair that the template lacks, or next to one that it has.
     passages = (
-        pairs.join(F.broadcast(wanted), (F.size("pairs") >= F.col("least"))
-                   & (F.size(F.array_intersect("pairs", "wanted")) >= F.col("least")))
-        .withColumn("at", F.expr(_AT))
+        pairs.join(F.broadcast(wanted), (F.size("known") >= F.col("least"))
+                   & (F.size(F.array_intersect("known_pairs", "wanted")) >= F.col("least")))
+        .withColumn("at", F.expr(_AT.format(positions="known", slots="slots")))
         .withColumn("begins", F.expr(_BEGINS))
         .withColumn("passages", F.expr(_PASSAGES))
         # Notices often stand side by side, so all their ends are tried; a long text's best end will do.
