@@ -39,8 +39,9 @@ SKETCH_BITS = 512
 # Standard deviations by which an estimate may fall short of the threshold before
 # its pair is given up without a look at the full sets.
 SLACK = 4.0
-# Members of a band compared in one block.
+# Members of a band compared in one block, and bytes of full sets that they may bring along.
 BLOCK = 2048
+BLOCK_BYTES = 32 << 20
 
 _SAMPLES = BANDS * ROWS
 _MULTIPLIERS = mix(np.arange(1, _SAMPLES + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
@@ -254,10 +255,13 @@ def _columns(members: pa.StructArray) -> list:
 def _block_pairs(members: DataFrame, *fields: str) -> DataFrame:
     """``(band, members)``: the ``fields`` of all members of a band, or of two blocks of it.
 
-    A band with more than ``BLOCK`` members is cut into blocks, and each pair of
-    blocks is searched by itself.
+    A band with more than ``BLOCK`` members, or more than ``BLOCK_BYTES`` of full sets,
+    is cut into blocks, and each pair of blocks is searched by itself.
     """
-    sizes = members.groupBy("band").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    blocks = [F.ceil(F.count("*") / BLOCK)]
+    if "elements" in fields:
+        blocks.append(F.ceil(F.sum(F.octet_length("elements")) / BLOCK_BYTES))
+    sizes = members.groupBy("band").agg(F.greatest(*blocks, F.lit(1)).cast("int").alias("blocks"))
     return (
         members.join(sizes, "band")
         .withColumn("own", F.pmod(F.hash("node"), F.col("blocks")))

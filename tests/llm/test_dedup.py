@@ -1,9 +1,12 @@
 """Exact and near deduplication against brute force, on small made-up documents."""
 
 import random
+from collections import Counter
+from itertools import combinations, product
 
 import pytest
 
+from playlens.llm import near_dedup
 from playlens.llm.exact_dedup import deduplicate, drop_exact_duplicates, new_digest_index
 from playlens.llm.near_dedup import drop_near_duplicates, near_duplicate_groups
 
@@ -69,6 +72,17 @@ def test_near_duplicates_equal_brute_force(spark, copies):
     assert got == {i: (len(sets[i]), find(i), find(i) == i) for i in sets}
 
 
+def test_long_texts_of_one_band_meet_in_small_blocks(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK_BYTES", 20_000)
+    members = spark.range(200).selectExpr("7L AS band", "id AS node", "CAST(repeat('x', 1000) AS BINARY) AS elements")
+    met = Counter()
+    for row in near_dedup._block_pairs(members, "node", "elements").collect():
+        assert sum(len(m.elements) for m in row.members) < 4 * 20_000
+        left, right = ([m.node for m in row.members if m.side == side] for side in (0, 1))
+        met.update(frozenset(pair) for pair in (product(left, right) if right else combinations(left, 2)))
+    assert met == Counter(map(frozenset, combinations(range(200), 2)))
+
+
 def test_near_duplicates_of_an_empty_table(spark):
     empty = spark.createDataFrame([], "doc_id BIGINT, text STRING, node INT")
     assert drop_near_duplicates(empty).columns == empty.columns
