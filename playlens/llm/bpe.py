@@ -176,11 +176,13 @@ def vocabulary_path(path: str | None) -> str:
     return path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
-def encode_documents(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
+def encode_documents(docs: DataFrame, vocabulary: str | None = None, decoded: bool = False) -> DataFrame:
     """``(doc_id, n_tokens, ids)`` for every row of ``docs(doc_id, text)``.
 
     ``vocabulary`` is a file that every executor can open.  Null and empty texts have
     no ids; repeated rows get equal results; an empty table gives an empty result.
+    With ``decoded``, a column ``text`` holds what the ids decode to, as from
+    :func:`decode_documents`, but without further Python workers and their vocabularies.
     """
     path = vocabulary_path(vocabulary)
 
@@ -193,10 +195,13 @@ def encode_documents(docs: DataFrame, vocabulary: str | None = None) -> DataFram
                 sizes = np.array([len(x) for x in ids], np.int64)
                 lists = pa.ListArray.from_arrays(
                     pa.array(np.append(0, np.cumsum(sizes)).astype(np.int32)), pa.array(np.concatenate(ids)))
-                yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(sizes), lists],
-                                                 ["doc_id", "n_tokens", "ids"])
+                columns = {"doc_id": rows.column("doc_id"), "n_tokens": pa.array(sizes), "ids": lists}
+                if decoded:
+                    columns["text"] = pa.array([bpe.decode(x) for x in ids], pa.string())
+                yield pa.RecordBatch.from_pydict(columns)
 
-    return docs.select("doc_id", "text").mapInArrow(encode, "doc_id BIGINT, n_tokens BIGINT, ids ARRAY<INT>")
+    return docs.select("doc_id", "text").mapInArrow(
+        encode, "doc_id BIGINT, n_tokens BIGINT, ids ARRAY<INT>" + (", text STRING" if decoded else ""))
 
 
 def decode_documents(encoded: DataFrame, vocabulary: str | None = None) -> DataFrame:

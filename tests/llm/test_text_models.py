@@ -34,6 +34,7 @@ def test_encoding_equals_the_tokenizers_library(spark):
         assert own.decode(np.array(ids)) == public.decode(ids, skip_special_tokens=False)
     docs = spark.createDataFrame(list(enumerate(TEXTS)), "doc_id BIGINT, text STRING")
     decoded = {r.doc_id: r.text for r in decode_documents(encode_documents(docs)).collect()}
+    assert decoded == {r.doc_id: r.text for r in encode_documents(docs, decoded=True).collect()}
     assert decoded == {i: own.decode(own.encode(t)) for i, t in enumerate(TEXTS)}
 
 
