@@ -41,7 +41,7 @@ def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """The token ids of every document, and the text that they decode to."""
-    return bpe.decode_documents(bpe.encode_documents(docs))
+    return bpe.encode_documents(docs, decoded=True)
 
 
 STAGES = [
