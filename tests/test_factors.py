@@ -145,3 +145,20 @@ def test_unplayed_job_returns_no_played_artist(spark):
     assert len(got) == 5 and played
     assert not {r.artist_id for r in got} & played
     assert sorted(r.pos for r in got) == [1, 2, 3, 4, 5]
+
+
+@pytest.mark.parametrize("max_broadcast_items", [10_000, 0])
+def test_top_k_when_most_items_are_too_short_to_matter(spark, max_broadcast_items):
+    rng = np.random.default_rng(3)
+    U = rng.normal(size=(50, 4)).astype(np.float32)
+    I = (rng.normal(size=(400, 4)) * np.exp2(rng.uniform(-12, 2, size=(400, 1)))).astype(np.float32)
+    U[0] = I[5] = 0  # a user and an item without direction
+    U[1] = (1, 0, 0, 0)
+    I[:, 0] = -np.abs(I[:, 0])  # so this user's best items are the shortest
+    users, items = (spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(side)], "id INT, features ARRAY<FLOAT>")
+                    for side in (U, I))
+    got = Fa.top_k_for_all_users(users, items, 5, 16, max_broadcast_items=max_broadcast_items, longest_items=40)
+    found = {}
+    for r in got.orderBy("pos").collect():
+        found.setdefault(r.user_id, []).append((r.item_id, r.score))
+    assert found == {u: _expected_top(U.astype(float), I.astype(float), np.arange(400), u, 5) for u in range(50)}
