@@ -162,3 +162,21 @@ def test_top_k_when_most_items_are_too_short_to_matter(spark, max_broadcast_item
     for r in got.orderBy("pos").collect():
         found.setdefault(r.user_id, []).append((r.item_id, r.score))
     assert found == {u: _expected_top(U.astype(float), I.astype(float), np.arange(400), u, 5) for u in range(50)}
+
+
+def test_similar_items_tell_near_copies_apart(spark):
+    """Cosines that differ only beyond single precision keep their order; zero vectors take no part."""
+    rng = np.random.default_rng(4)
+    V = rng.normal(size=(300, 4)).astype(np.float32)
+    V[100:200] = V[0] * (1 + rng.normal(size=(100, 4)) * 1e-5)
+    V[7] = 0
+    got = {}
+    for r in Fa.similar_items(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(V)],
+                                                    "id INT, features ARRAY<FLOAT>"), 5).orderBy("pos").collect():
+        got.setdefault(r.item_id, []).append((r.similar_item_id, r.similarity))
+    wide = V.astype(float)
+    length = np.sqrt(np.add.accumulate(wide * wide, axis=1)[:, -1])
+    kept = np.nonzero(length)[0]
+    D = wide[kept] / length[kept, None]
+    assert got == {int(kept[n]): [(i, s) for i, s in _expected_top(D, D, kept, n, 6) if i != kept[n]][:5]
+                   for n in range(len(kept))}
