@@ -18,6 +18,7 @@ By default a run processes what has landed and stops (``availableNow``);
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 
 import pandas as pd
@@ -29,7 +30,7 @@ from pyspark.sql.utils import AnalysisException
 
 from playlens.operators import stats
 from playlens.operators.aliases import resolve_artist_ids
-from playlens.sources.plays import PLAY_COLUMNS, parse_play_lines
+from playlens.sources.plays import PLAY_COLUMNS, parse_play_lines, valid_plays
 from playlens.sources.validation import QUARANTINE_COLUMNS
 from playlens.sources.tables import shared_dir
 from playlens.sources.text_files import number_lines, with_file_metadata
@@ -173,6 +174,25 @@ def stored_text_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # Resolved ratings ---------------------------------------------------------------------
 
+_RATINGS_SCHEMA = "file_name STRING, line_no BIGINT, user_id INT, artist_id INT, rating DOUBLE"
+
+
+def _ratings_writer(alias_map: Callable[[], DataFrame], out_dir: str):
+    """A foreachBatch function writing a micro-batch's ratings, then a row that names the finished attempt.
+
+    A batch replayed after a failure is a new attempt in its own folder.
+    """
+    def write(plays: DataFrame, batch_id: int) -> None:
+        attempt = time.time_ns()
+        ratings = resolve_artist_ids(plays, alias_map()).select(
+            "file_name", "line_no", "user_id", "artist_id", F.col("play_count").alias("rating"))
+        ratings.write.parquet(f"{out_dir}/ratings/batch_id={batch_id}/attempt={attempt}")
+        (plays.sparkSession.createDataFrame([(attempt,)], "attempt BIGINT")
+         .write.mode("append").parquet(f"{out_dir}/finished/batch_id={batch_id}"))
+
+    return write
+
+
 def start_resolved_ratings(
     spark: SparkSession, landing_dir: str, alias_map: Callable[[], DataFrame], out_dir: str, checkpoint_dir: str,
     max_files_per_trigger: int | None = None, continuous: bool = False, interval: str = "1 minute",
@@ -182,23 +202,20 @@ def start_resolved_ratings(
     ``alias_map`` is called for every micro-batch, so each batch is resolved
     against the map as it is then; earlier ratings stay as they were written.
     """
-    def write(plays: DataFrame, batch_id: int) -> None:
-        ratings = resolve_artist_ids(plays, alias_map()).select(
-            "file_name", "line_no", "user_id", "artist_id", F.col("play_count").alias("rating"),
-            F.current_timestamp().alias("resolved_at"))
-        ratings.write.mode("append").parquet(f"{out_dir}/batch_id={batch_id}")
-
-    plays = _valid_stream_plays(spark, landing_dir, max_files_per_trigger).select(*PLAY_COLUMNS)
-    writer = plays.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir)
+    plays = _valid_stream_plays(spark, landing_dir, max_files_per_trigger)
+    writer = (plays.writeStream.foreachBatch(_ratings_writer(alias_map, out_dir))
+              .option("checkpointLocation", checkpoint_dir))
     return start_query(writer, continuous, interval)
 
 
 def stored_stream_ratings(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The resolved ratings written so far; of a replayed batch, the later attempt's."""
-    rows = read_batches(spark, out_dir, "file_name STRING, line_no BIGINT, user_id INT, artist_id INT, "
-                                        "rating DOUBLE, resolved_at TIMESTAMP")
-    latest = F.max_by(F.struct("user_id", "artist_id", "rating"), F.struct("batch_id", "resolved_at"))
-    return rows.groupBy("file_name", "line_no").agg(latest.alias("r")).select("file_name", "line_no", "r.*")
+    """The resolved ratings written so far; of a replayed batch, the last finished attempt's."""
+    finished = read_batches(spark, f"{out_dir}/finished", "attempt BIGINT")
+    # One row per micro-batch decides which folders are read; the ratings are neither shuffled nor compared.
+    last = F.broadcast(finished.groupBy("batch_id").agg(F.max("attempt").alias("attempt")))
+    ratings = read_batches(spark, f"{out_dir}/ratings", f"{_RATINGS_SCHEMA}, attempt BIGINT")
+    return (ratings.join(last, ["batch_id", "attempt"], "left_semi")
+            .select("file_name", "line_no", "user_id", "artist_id", "rating"))
 
 
 # File audit ---------------------------------------------------------------------------
@@ -236,8 +253,7 @@ def stored_play_file_audit(spark: SparkSession, out_dir: str) -> DataFrame:
 # Per-user totals ----------------------------------------------------------------------
 
 def _valid_stream_plays(spark, landing_dir, max_files_per_trigger) -> DataFrame:
-    parsed = parse_play_lines(landed_files(spark, landing_dir, max_files_per_trigger=max_files_per_trigger))
-    return parsed.where(F.col("reason").isNull()).select(*PLAY_COLUMNS)
+    return valid_plays(landed_files(spark, landing_dir, max_files_per_trigger=max_files_per_trigger))
 
 
 def start_plays_by_user(

@@ -117,6 +117,27 @@ def test_a_map_changed_during_a_run_is_used_by_the_next_batch(spark):
                    ("b.txt", 2, 13), ("b.txt", 3, 94), ("c.txt", 1, 92), ("c.txt", 2, 13), ("c.txt", 4, 14)]
 
 
+def test_a_replayed_batch_of_ratings_counts_once_and_is_read_without_a_shuffle(spark):
+    out = tempfile.mkdtemp(prefix="playlens-ratings-") + "/out"
+    plays = valid_plays(_all_lines(spark))
+    maps = iter([{10: 90}, {10: 91}])
+
+    def alias_map():
+        return spark.createDataFrame(list(next(maps).items()), "alias_id INT, canonical_id INT")
+
+    write = P._ratings_writer(alias_map, out)
+    write(plays, 0)
+    write(plays, 0)  # the same batch again, as after a restart mid-batch
+    # An attempt that stopped before it was complete is not read.
+    plays.limit(1).selectExpr("file_name", "line_no", "user_id", "artist_id", "play_count AS rating").write.parquet(
+        f"{out}/ratings/batch_id=0/attempt={time.time_ns()}")
+    stored = P.stored_stream_ratings(spark, out)
+    rows = stored.collect()
+    assert len(rows) == plays.count()
+    assert {r.artist_id for r in rows} == {91, 11, 12, 13, 14, 15, 16}
+    assert "hashpartitioning(file_name" not in stored._jdf.queryExecution().toString()
+
+
 def test_histogram_reads_each_state_change_once(spark):
     out = tempfile.mkdtemp(prefix="playlens-histogram-") + "/out"
     read = spark.sparkContext.accumulator(0)
