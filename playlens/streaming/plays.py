@@ -30,7 +30,7 @@ from pyspark.sql.utils import AnalysisException
 
 from playlens.operators import stats
 from playlens.operators.aliases import resolve_artist_ids
-from playlens.sources.plays import PLAY_COLUMNS, parse_play_lines, valid_plays
+from playlens.sources.plays import PLAY_COLUMNS, parse_play_lines, play_file_audit, valid_plays
 from playlens.sources.validation import QUARANTINE_COLUMNS
 from playlens.sources.tables import shared_dir
 from playlens.sources.text_files import number_lines, with_file_metadata
@@ -230,16 +230,7 @@ def start_play_file_audit(
     max_files_per_trigger: int | None = None, continuous: bool = False, interval: str = "1 minute",
 ) -> StreamingQuery:
     """Keep one audit row per landed play file (state keyed by file name)."""
-    parsed = parse_play_lines(landed_files(spark, landing_dir, max_files_per_trigger=max_files_per_trigger))
-    valid = F.col("reason").isNull()
-    audit = parsed.groupBy("file_name").agg(
-        F.min("landed_at").alias("landed_at"),
-        F.count(F.lit(1)).alias("n_lines"),
-        F.count(F.when(valid, F.lit(1))).alias("n_valid"),
-        F.count(F.when(~valid, F.lit(1))).alias("n_invalid"),
-        F.coalesce(F.sum(F.when(valid, F.col("play_count"))), F.lit(0.0)).alias("total_plays"),
-        F.max("line_no").alias("max_line_no"),
-    )
+    audit = play_file_audit(landed_files(spark, landing_dir, max_files_per_trigger=max_files_per_trigger))
     writer = (audit.writeStream.outputMode("update").foreachBatch(batch_writer(out_dir))
               .option("checkpointLocation", checkpoint_dir))
     return start_query(writer, continuous, interval)
