@@ -21,6 +21,7 @@ from __future__ import annotations
 import time
 from collections.abc import Callable
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -267,6 +268,10 @@ def stored_plays_by_user(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # Histogram of per-user totals ---------------------------------------------------------
 
+# Users share a state row with the others of their bucket.  A checkpoint keeps its buckets, so this number is fixed.
+USER_BUCKETS = 512
+
+
 def _user_total_functions():
     """The map-side combine and the state function, built as closures so they ship by value."""
 
@@ -274,18 +279,21 @@ def _user_total_functions():
         """Stateless map-side combine: one row per user per Arrow batch of a task."""
         for pdf in batches:
             if not pdf.empty:
-                yield pdf.groupby("user_id", as_index=False, sort=False)["play_count"].sum()
+                yield pdf.groupby(["bucket", "user_id"], as_index=False, sort=False)["play_count"].sum()
 
-    def move_user_total(key, pdfs, state):
-        """Add a user's new plays to their stored total; emit the old and the new total."""
-        old = state.get[0] if state.exists else None
-        total = 0.0 if old is None else old
-        for pdf in pdfs:
-            total += float(pdf["play_count"].sum())
-        state.update((total,))
-        yield pd.DataFrame({"user_id": [key[0]], "old_total": [old], "new_total": [total]})
+    def move_user_totals(key, pdfs, state):
+        """Add new plays to the stored totals of a bucket's users; emit their old and new totals."""
+        new = pd.concat(list(pdfs)).groupby("user_id")["play_count"].sum()
+        # The state holds the bucket's user ids and totals as the bytes of two arrays.
+        ids, totals = state.get if state.exists else (b"", b"")
+        stored = pd.Series(np.frombuffer(totals, np.float64), np.frombuffer(ids, np.int32))
+        old = stored.reindex(new.index)
+        moved = old.fillna(0.0) + new
+        kept = pd.concat([stored[~stored.index.isin(new.index)], moved])
+        state.update((kept.index.to_numpy(np.int32).tobytes(), kept.to_numpy(np.float64).tobytes()))
+        yield pd.DataFrame({"user_id": new.index, "old_total": old.to_numpy(), "new_total": moved.to_numpy()})
 
-    return sum_per_user_in_task, move_user_total
+    return sum_per_user_in_task, move_user_totals
 
 
 def _histogram_deltas(out_dir: str):
@@ -308,17 +316,18 @@ def start_user_total_histogram(
     """Keep the histogram of per-user totals current, moving users between totals.
 
     Each task first sums its rows per user (so a heavy account reaches the
-    state operator as one row per task), the state operator keeps each user's
-    total and reports (old, new) for the users a batch touched, and each batch
-    writes the resulting +1/-1 changes per total.
+    state operator as a few rows per task), the state operator keeps each user's
+    total, a bucket of users at a time, and reports (old, new) for the users a
+    batch touched, and each batch writes the resulting +1/-1 changes per total.
     """
-    plays = _valid_stream_plays(spark, landing_dir, max_files_per_trigger).select("user_id", "play_count")
-    sum_per_user_in_task, move_user_total = _user_total_functions()
+    plays = _valid_stream_plays(spark, landing_dir, max_files_per_trigger).select(
+        F.pmod(F.xxhash64("user_id"), F.lit(USER_BUCKETS)).cast("int").alias("bucket"), "user_id", "play_count")
+    sum_per_user_in_task, move_user_totals = _user_total_functions()
     moves = (
-        plays.mapInPandas(sum_per_user_in_task, "user_id INT, play_count DOUBLE")
-        .groupBy("user_id")
+        plays.mapInPandas(sum_per_user_in_task, "bucket INT, user_id INT, play_count DOUBLE")
+        .groupBy("bucket")
         .applyInPandasWithState(
-            move_user_total, "user_id INT, old_total DOUBLE, new_total DOUBLE", "total DOUBLE",
+            move_user_totals, "user_id INT, old_total DOUBLE, new_total DOUBLE", "ids BINARY, totals BINARY",
             "update", GroupStateTimeout.NoTimeout,
         )
     )

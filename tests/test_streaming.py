@@ -4,6 +4,7 @@ import os
 import tempfile
 import time
 
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -138,6 +139,27 @@ def test_a_replayed_batch_of_ratings_counts_once_and_is_read_without_a_shuffle(s
     assert "hashpartitioning(file_name" not in stored._jdf.queryExecution().toString()
 
 
+def test_histogram_state_holds_many_users_in_one_row():
+    _, move = P._user_total_functions()
+
+    class State:
+        exists, get = False, None
+
+        def update(self, value):
+            self.exists, self.get = True, value
+
+    state = State()
+
+    def moves(*plays):
+        pdfs = [pd.DataFrame({"user_id": pd.Series([u], dtype="int32"), "play_count": [n]}) for u, n in plays]
+        out = pd.concat(move((0,), iter(pdfs), state))
+        return {r.user_id: (None if pd.isna(r.old_total) else r.old_total, r.new_total) for r in out.itertuples()}
+
+    assert moves((1, 5.0), (2, 3.0), (1, 1.0)) == {1: (None, 6.0), 2: (None, 3.0)}
+    assert moves((2, -3.0), (-7, 4.0)) == {2: (3.0, 0.0), -7: (None, 4.0)}
+    assert moves((1, 1.0), (2, 2.0)) == {1: (6.0, 7.0), 2: (0.0, 2.0)}
+
+
 def test_histogram_reads_each_state_change_once(spark):
     out = tempfile.mkdtemp(prefix="playlens-histogram-") + "/out"
     read = spark.sparkContext.accumulator(0)
