@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -29,6 +30,27 @@ def test_ranks_equal_brute_force(spark, block_size, max_broadcast_items):
     assert {r.pair: r.better for r in got.collect()} == expected
 
 
+@pytest.mark.parametrize("item_block_size", [7_000, 65_536])
+def test_ranks_among_many_items_of_all_lengths(spark, item_block_size):
+    """Most items are too short to matter for most pairs; some users have many pairs, one has a zero vector."""
+    chance = np.random.default_rng(3)
+    items = chance.normal(size=(20_000, 3)) * 10.0 ** chance.integers(-6, 1, (20_000, 1))
+    items[::50] = 0
+    users = chance.normal(size=(12, 3))
+    users[5] = 0
+    items, users = items.astype(np.float32).astype(float), users.astype(np.float32).astype(float)
+    pairs = [(u, int(i)) for u in range(12) for i in chance.choice(20_000, 30 if u % 3 else 3, replace=False)]
+    scores = users @ items.T
+    least = scores + 1e-12 * (1 + np.abs(scores))
+    expected = {n: int((scores[u] > least[u, i]).sum()) for n, (u, i) in enumerate(pairs)}
+    tables = [spark.createDataFrame(list(enumerate(side.tolist())), "id INT, features ARRAY<FLOAT>")
+              for side in (users, items)]
+    got = count_better_items(*tables, spark.createDataFrame(
+        [(n, *p) for n, p in enumerate(pairs)], "pair BIGINT, user_id INT, artist_id INT"),
+        item_block_size=item_block_size)
+    assert {r.pair: r.better for r in got.collect()} == expected
+
+
 @pytest.fixture(scope="module")
 def two_tastes(spark):
     """Made-up plays: two groups of users, each with artists of its own."""
