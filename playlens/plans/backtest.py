@@ -7,6 +7,10 @@ on that week and every later one.
 
 from __future__ import annotations
 
+from functools import partial
+from multiprocessing.pool import ThreadPool
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +20,9 @@ from playlens.plans.listening import load_listens
 from playlens.plans.recommender import fit_factors
 from playlens.sources.tables import fresh_output_dir, saved
 
+# A fit is a long row of short stages, which leave cores free for the next models.
+MODELS_AT_A_TIME = 4
+
 
 def most_played_before(counts: DataFrame, cutoffs: list[int], k: int) -> DataFrame:
     """``(cutoff, artist_id)``: the ``k`` artists with most listens before each cutoff, ties to the lower id."""
@@ -39,8 +46,8 @@ def backtest(listens: DataFrame, out_dir: str, k: int = 5) -> DataFrame:
     ``baseline_hit_rate`` the same if everyone gets the ``k`` artists most listened to
     before.  Fewer than two weeks of listens give no rows.
 
-    There are as many models as weeks.  All read one table of listens per user, artist
-    and week, and only users who come back are scored.
+    There are as many models as weeks, a few of them fitted at a time.  All read one table
+    of listens per user, artist and week, and only users who come back are scored.
     """
     spark = listens.sparkSession
     counts = saved(
@@ -50,7 +57,8 @@ def backtest(listens: DataFrame, out_dir: str, k: int = 5) -> DataFrame:
     if not cutoffs:
         return spark.createDataFrame([], "trained_before DATE, test_week DATE, n_users BIGINT, "
                                          "hit_rate DOUBLE, baseline_hit_rate DOUBLE")
-    for cutoff in cutoffs:
+
+    def recommend(cutoff: int) -> None:
         earlier = counts.where(F.col("week") < cutoff)
         factors = fit_factors(spark, earlier.groupBy("user_id", "artist_id").agg(F.sum("n").alias("rating")),
                               f"{out_dir}/models/{cutoff}")
@@ -59,6 +67,12 @@ def backtest(listens: DataFrame, out_dir: str, k: int = 5) -> DataFrame:
             factor_ops.side_factors(factors, "user").join(back, "id", "left_semi"),
             factor_ops.side_factors(factors, "item"), k, item_col="artist_id",
         ).select("user_id", "artist_id").write.parquet(f"{out_dir}/recommended/cutoff={cutoff}")
+
+    # The last models know most listens and take longest, so they go first.  Each gets its own copy of
+    # the job properties, which Spark changes while a query runs.
+    tasks = [inheritable_thread_target(spark)(partial(recommend, cutoff)) for cutoff in reversed(cutoffs)]
+    with ThreadPool(min(MODELS_AT_A_TIME, len(cutoffs))) as pool:
+        pool.map(lambda task: task(), tasks, chunksize=1)
     recommended = spark.read.schema("user_id INT, artist_id INT, cutoff INT").parquet(f"{out_dir}/recommended")
 
     weeks = counts.select("user_id", "week").distinct()

@@ -2,8 +2,10 @@
 
 import datetime
 import random
+import threading
 from collections import Counter, defaultdict
 
+from playlens.plans import backtest as plan
 from playlens.plans.backtest import backtest
 
 LISTENS = "listened_at TIMESTAMP, user_id INT, artist_id INT"
@@ -64,3 +66,17 @@ def test_too_short_a_history_gives_no_rows(spark, tmp_path):
         result = backtest(spark.createDataFrame(rows, LISTENS), str(tmp_path / name))
         assert result.columns == ["trained_before", "test_week", "n_users", "hit_rate", "baseline_hit_rate"]
         assert result.isEmpty()
+
+
+def test_models_are_fitted_side_by_side(spark, tmp_path, monkeypatch):
+    """Each of two fits waits for the other to begin."""
+    both, fit = threading.Barrier(2, timeout=60), plan.fit_factors
+
+    def fit_together(*args, **kwargs):
+        both.wait()
+        return fit(*args, **kwargs)
+
+    monkeypatch.setattr(plan, "fit_factors", fit_together)
+    rows = [(START + datetime.timedelta(weeks=week), user, user % 3) for week in range(3) for user in range(6)]
+    result = backtest(spark.createDataFrame(rows, LISTENS), str(tmp_path / "together"))
+    assert sorted(r.n_users for r in result.collect()) == [6, 6, 6]
